@@ -1,0 +1,92 @@
+"""Explicit schemas of the input tables and of the typed tables the jobs build.
+
+Nothing is inferred: every text source is read with one of these schemas.
+"""
+
+from pyspark.sql import types as T
+
+# Input tables -----------------------------------------------------------------
+
+PLAY_LINES = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
+PROFILE_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+BANNER_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.IntegerType()),
+        T.StructField("catalog_date", T.DateType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+# Typed tables ---------------------------------------------------------------
+
+PLAYS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("played_at", T.TimestampType()),
+        T.StructField("artist_id", T.StringType()),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("track_name", T.StringType()),
+        T.StructField("ingest_date", T.DateType()),
+    ]
+)
+
+PROFILES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("registered", T.StringType()),
+    ]
+)
+
+ARTISTS = T.StructType(
+    [
+        T.StructField("artist_num", T.IntegerType()),
+        T.StructField("artist_id", T.StringType()),
+        T.StructField("artist_name", T.StringType()),
+    ]
+)
+
+BANNERS = T.StructType(
+    [
+        T.StructField("segment", T.StringType()),
+        T.StructField("banner", T.StringType()),
+    ]
+)
+
+# Rows of the relational profile table: every attribute is text.
+SQL_PROFILES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("age", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("registered", T.StringType()),
+    ]
+)
+
+FACTORS = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("features", T.ArrayType(T.FloatType())),
+    ]
+)
