@@ -148,7 +148,7 @@ def catalog_history(parsed_banners: DataFrame) -> DataFrame:
 
 
 def _last_on_or_before(arr: Column, date_field: str, day: Column) -> Column:
-    return F.element_at(F.filter(arr, lambda e: e[date_field] <= day), -1)
+    return F.try_element_at(F.filter(arr, lambda e: e[date_field] <= day), F.lit(-1))
 
 
 def assign_as_of(
