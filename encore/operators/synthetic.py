@@ -1,0 +1,79 @@
+"""Seeded synthetic profile and play lines of any size, for load tests.
+
+Every value is a hash of (row id, seed, column), so the output does not
+depend on partitioning and the same seed gives the same lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Countries, track words and the fixed play time used in generated lines.
+COUNTRIES = ("Spain", "France", "Portugal", "Italy", "Germany", "Mexico", "Argentina", "Chile")
+TRACK_WORDS = ("love", "night", "river", "song", "blue", "fire", "dream", "road")
+PLAY_TIME = "2017-03-20 12:00:00.0"
+
+
+def _draw(row: Column, seed: int, column: str, n: int) -> Column:
+    """A uniform integer in [0, n) derived from the row, the seed and the column name."""
+    return F.pmod(F.xxhash64(row, F.lit(seed), F.lit(column)), F.lit(n))
+
+
+def _pick(values: tuple, index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
+
+
+def generate_profiles(spark: SparkSession, n: int, first_id: int = 1, seed: int = 0) -> DataFrame:
+    """(user_id, line): sequential ids from ``first_id``; 2% of rows blank, else each field blank 10%.
+
+    Lines are 'user_NNNNNN<TAB>gender<TAB>age<TAB>country<TAB>registered<TAB>'.
+    """
+    ids = spark.range(n).select((F.col("id") + F.lit(first_id)).alias("user_id"))
+    row = F.col("user_id")
+    empty_row = _draw(row, seed, "empty", 100) < 2
+
+    def maybe(value: Column, name: str) -> Column:
+        return F.when(empty_row | (_draw(row, seed, f"blank_{name}", 10) == 0), F.lit("")).otherwise(value)
+
+    gender = maybe(_pick(("m", "f"), _draw(row, seed, "gender", 2)), "gender")
+    age = maybe(_draw(row, seed, "age", 100).cast("string"), "age")
+    country = maybe(_pick(COUNTRIES, _draw(row, seed, "country", len(COUNTRIES))), "country")
+    registered = maybe(F.lit(PLAY_TIME), "registered")
+    line = F.concat_ws(
+        "\t", F.format_string("user_%06d", row), gender, age, country, registered, F.lit("")
+    )
+    return ids.select("user_id", line.alias("line"))
+
+
+def generate_plays(
+    spark: SparkSession,
+    n: int,
+    users: int,
+    artists: int,
+    user: int | None = None,
+    artist: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """(seq, line): uniform listener and artist (either can be pinned), fixed time, random track.
+
+    Lines are 'user_NNNNNN<TAB>time<TAB>artist id<TAB>artist name<TAB>track'.
+    """
+    rows = spark.range(n).withColumnRenamed("id", "seq")
+    row = F.col("seq")
+    u = F.lit(user) if user else _draw(row, seed, "user", users) + 1
+    a = F.lit(artist) if artist else _draw(row, seed, "artist", artists) + 1
+    track = F.concat_ws(
+        " ",
+        _pick(TRACK_WORDS, _draw(row, seed, "track1", len(TRACK_WORDS))),
+        _pick(TRACK_WORDS, _draw(row, seed, "track2", len(TRACK_WORDS))),
+    )
+    line = F.concat_ws(
+        "\t",
+        F.format_string("user_%06d", u),
+        F.lit(PLAY_TIME),
+        F.format_string("%06d", a),
+        F.concat(F.lit("artist "), a.cast("string")),
+        track,
+    )
+    return rows.select("seq", line.alias("line"))
