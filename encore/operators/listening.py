@@ -73,12 +73,7 @@ def share_ratings(counts: DataFrame) -> DataFrame:
     is a join on a one-row-per-listener table, which AQE broadcasts when it
     is small.
     """
-    totals = counts.groupBy("user_id").agg(F.sum("plays").alias("_total"))
-    return counts.join(totals, "user_id").select(
-        "user_id",
-        "artist_id",
-        (F.col("plays").cast("double") / F.col("_total").cast("double")).alias("rating"),
-    )
+    return ratings_with_counts(counts).drop("plays")
 
 
 def training_set(ratings: DataFrame, dictionary: DataFrame, salts: int = 64) -> DataFrame:
