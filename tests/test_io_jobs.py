@@ -83,3 +83,12 @@ def test_generated_tables_do_not_depend_on_partitioning(spark):
     assert all(r["line"].startswith("user_000004\t") for r in pinned)
     profiles = generate_profiles(spark, 300, first_id=1000, seed=1).collect()
     assert [r["user_id"] for r in profiles] == list(range(1000, 1300))
+
+
+def test_approx_artist_counts_stay_within_bounds(spark, sf_dir):
+    exact = dict(listening.artists_per_user(spark, sf_dir).collect())
+    approx = dict(listening.approx_artists_per_user(spark, sf_dir).collect())
+    assert set(exact) == set(approx)
+    errors = sorted(abs(approx[u] - n) / n for u, n in exact.items())
+    assert errors[-1] <= 0.15
+    assert errors[int(0.95 * (len(errors) - 1))] <= 0.05
