@@ -38,7 +38,7 @@ def artists_per_user(counts: DataFrame) -> DataFrame:
     aggregate keyed by listener alone, which would send all of a hot
     listener's pairs to one reducer.
     """
-    return counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("artists"))
+    return counts.groupBy("user_id").agg(F.count("artist_id").alias("artists"))
 
 
 def approx_artists_per_user(plays: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -47,7 +47,9 @@ def approx_artists_per_user(plays: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     Sketches are built map-side and merged, so memory per listener is bounded
     and the result needs no exact distinct shuffle.
     """
-    sketch = F.hll_sketch_agg(F.col("artist_id"), lg_k)
+    # The sketch ignores empty strings, so every id gets a one-character
+    # prefix; the empty id then counts like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col("artist_id")), lg_k)
     return plays.groupBy("user_id").agg(F.hll_sketch_estimate(sketch).alias("artists_estimate"))
 
 
