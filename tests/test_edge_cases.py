@@ -173,3 +173,16 @@ def test_artist_lines_round_trip(spark):
     lines = spark.createDataFrame([("5\t\tName, with \"quotes\"\tand tab",)], "line STRING")
     got = parse_artists(lines).first()
     assert (got["artist_num"], got["artist_id"], got["artist_name"]) == (5, "", 'Name, with "quotes"\tand tab')
+
+
+def test_skew_safe_lookup_equals_plain_join(spark):
+    from encore.operators.joins import skew_safe_lookup
+
+    # One made-up key holds most rows, as a very active listener would.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 != 0, F.lit(7)).otherwise(F.col("id") % 50).alias("user_id"), F.col("id").alias("seq")
+    )
+    lookup = spark.range(0, 40).select(F.col("id").alias("user_id"), (F.col("id") * 10).alias("v"))
+    got = sorted(tuple(r) for r in skew_safe_lookup(big, lookup, "user_id", how="left", share=0.01, salts=8).collect())
+    want = sorted(tuple(r) for r in big.join(lookup, "user_id", "left").collect())
+    assert got == want
