@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, chat, html_text, packing, quality, simhash, toxicity
+from encore.llm import byte_bpe, chat, html_text, language_model, neighbours, packing, quality, repeats, simhash, toxicity
 from encore.llm.labelled import fold_column
 from encore.sources.tables import read_table
 
@@ -37,12 +37,15 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every text, closed by id 1 and cut at ``capacity``: doc_id, piece, start, length, ids_crc32."""
+    tokenizer = Path(tokenizer_file("word_bpe_49k.json", tokenizer_dir)).read_text(encoding="utf-8")
+    return docs.select("doc_id", F.inline(packing.pieces(tokenizer, F.col("text"), capacity)))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces packed into training sequences."""
-    tokenizer = Path(tokenizer_file("word_bpe_49k.json", tokenizer_dir)).read_text()
-    docs = read_table(spark, tables_dir, "documents")
-    parts = docs.select("doc_id", F.inline(packing.pieces(tokenizer, F.col("text"), SEQUENCE_TOKENS)))
-    return packing.pack(parts, SEQUENCE_TOKENS)
+    return packing.pack(token_pieces(read_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +89,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("back.loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all of them."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "vec_id % 20 = 0", k=20)
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, a tenth of which is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = language_model.score(docs, "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 10, 0) <> 0")
+    return scored.withColumn("held_out", F.coalesce(fold_column("doc_id", 10) == 0, F.lit(True)))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the words of passages that start earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeats.remove_repeats(docs, window=20).select("doc_id", "repeats.*")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
