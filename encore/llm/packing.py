@@ -8,9 +8,11 @@ of partitions is left.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,46 @@ from tokenizers import Tokenizer
 from encore.sources.workspace import checkpoint_root
 
 END = (1).to_bytes(4, "little")
-MEMO_WORDS = 300_000
+MEMO_WORDS = 500_000
+WORDS_AT_ONCE = 5_000
+TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long"
 FAN_IN = 8
 ROWS_PER_TASK = 250_000
 
 
+class Words:
+    """Encodes texts word by word and remembers recent words.
+
+    New words are encoded together, each followed by a control character that is
+    a token of its own and marks where the next one's ids begin.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.memo = tokenizer, {}
+        tokenizer.encode_special_tokens = True
+        self.gap = tokenizer.encode("\x00", add_special_tokens=False).ids
+
+    def learn(self, new: list[bytes]) -> None:
+        plain = [w for w in new if b"\x00" not in w] if len(self.gap) == 1 else []
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[first : first + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode(b" \x00 ".join([*some, b""]).decode(), add_special_tokens=False).ids, "<u4")
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(some, np.flatnonzero(ids == self.gap[0]).tolist(), strict=True):
+                self.memo[word] = packed[4 * start : 4 * end]
+                start = end + 1
+        for word in set(new).difference(plain):
+            self.memo[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.memo) > MEMO_WORDS:
+            self.memo.clear()
+        self.learn(list(set().union(*texts).difference(self.memo)))
+        for words in texts:
+            yield b"".join(map(self.memo.__getitem__, words))
+
+
 def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
     """Cuts each whole text's token ids, with the end id 1 behind them, into pieces of ``capacity``.
 
@@ -34,28 +70,22 @@ def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        memo: dict[bytes, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        words = Words(Tokenizer.from_str(tokenizer_json))
+        step = 4 * capacity
+        kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for texts in batches:
             out = []
-            for item in texts:
-                words = (item.as_py() or "").encode().split()
-                if len(memo) > MEMO_WORDS:
-                    memo.clear()
-                new = list(set(words).difference(memo))
-                for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    memo[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-                ids = b"".join(map(memo.__getitem__, words)) + END
-                step = 4 * capacity
-                out.append(
-                    [
-                        {"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                        for k, at in enumerate(range(0, len(ids), step))
-                        for part in [ids[at : at + step]]
-                    ]
-                )
-            kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in words.encode([(t.as_py() or "").encode().split() for t in texts.slice(first, TEXTS_AT_ONCE)]):
+                    parts = [ids[at : at + step] for at in range(0, len(ids) + 4, step)]
+                    parts[-1] += END
+                    out.append(
+                        [
+                            {"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+                            for k, part in enumerate(parts)
+                        ]
+                    )
             yield pa.array(out, pa.list_(kind))
 
     return F.arrow_udf(run, f"array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>")(text)
@@ -107,9 +137,8 @@ def pack(items: DataFrame, capacity: int, slack: int = 8) -> DataFrame:
         bins, kind = Bins(capacity), None
 
         def rows(done: list[tuple[int, list]], full: bool) -> pa.RecordBatch:
-            # items stay Arrow scalars' Python values only by number: places point into what was read
             return pa.RecordBatch.from_arrays(
-                [pa.array([capacity - room for room, _ in done], pa.int32()), pa.array([x for _, x in done], kind), pa.array([full] * len(done))], names
+                [pa.array([capacity - room for room, _ in done], pa.int32()), pa.array([x for _, x in done], kind), pa.array([full] * len(done), pa.bool_())], names
             )
 
         for batch in batches:

@@ -97,7 +97,9 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     dealt by hash into blocks of bounded size, and each two blocks meet in a
     group of their own, so no group grows with the number of near copies.
     """
-    indexed = variants(prints, distance)
+    # few bytes become many rows here, so they are spread first
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    indexed = variants(prints.repartition(tasks, "print"), distance)
     shared = indexed.groupBy("variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     pairs = shared.where("n = 2").where(near).select("a", "b")
