@@ -12,6 +12,9 @@ and the driver reseats those. Their number has a bound: a gram with less than
 one in 2**21 of all customers starts in the restaurant of its last two bytes,
 and there are at most 2**24 such grams. Predictive probabilities are averaged
 over the sweeps after the first.
+
+Words that the training texts lack count as one unknown word. Its probability is
+all that the spelling model leaves to spellings never seen.
 """
 
 from __future__ import annotations
@@ -176,8 +179,9 @@ def score(docs: DataFrame, training: str, sweeps: int = 3, seed: int = 1) -> Dat
     ``training`` is a condition that picks the texts to learn from. Scores are
     log10 probabilities of the whole text's tokens: ``base_score`` from smoothed
     word counts, ``score`` from the Pitman-Yor model, 10 ** (-score / n_tokens)
-    being the perplexity. Null texts are the end token alone; without training
-    texts every word is unknown.
+    being the perplexity. Both spread their probability over the known words and
+    one unknown word. Null texts are the end token alone; without training texts
+    every word is unknown.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -188,7 +192,7 @@ def score(docs: DataFrame, training: str, sweeps: int = 3, seed: int = 1) -> Dat
     size = table.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total, types = size[0] or 0, size[1]
     discount = min(0.95, max(0.1, size[2] / max(1, size[2] + 2 * size[3])))
-    opened, model, models, shares = types, None, [], []
+    opened, model, shares = types, None, []
     burn_in = min(1, sweeps - 1)
     for sweep in range(1, sweeps + 1):
 
@@ -226,9 +230,10 @@ def score(docs: DataFrame, training: str, sweeps: int = 3, seed: int = 1) -> Dat
         table = spark.read.parquet(f"{folder}/{sweep}")
         opened = table.agg(F.sum("tables")).first()[0] or 0
         if sweep > burn_in:
-            models.append(model)
             shares.append((CONCENTRATION + discount * opened) / (CONCENTRATION + total))
     share_up = sum(shares) / len(shares)
+    spelt = (table.agg(F.sum("spelt")).first()[0] or 0.0) / len(shares)
+    unknown = share_up * max(1 - spelt, 1 / (types + 1))
 
     # Texts are dealt into blocks; a block looks each of its words up once.
     blocks = max(1, total // BLOCK_TOKENS)
@@ -251,14 +256,10 @@ def score(docs: DataFrame, training: str, sweeps: int = 3, seed: int = 1) -> Dat
             for word in set(line).difference(number):
                 number[word] = len(number)
             lines.append(np.fromiter(map(number.__getitem__, line), np.int64, len(line)))
-        n, p = np.zeros(len(number), np.int64), np.zeros(len(number))
+        n, p = np.zeros(len(number), np.int64), np.full(len(number), unknown)
         n[:seen] = known["n"].to_numpy()
-        p[:seen] = (n[:seen] - discount * known["kept"].to_numpy() / len(models)) / (CONCENTRATION + total)
-        p[:seen] += share_up * known["spelt"].to_numpy() / len(models)
-        new = list(number)[seen:]
-        for start in range(0, len(new), 50_000):
-            part = new[start : start + 50_000]
-            p[seen + start : seen + start + len(part)] = share_up * sum(m.probability(part) for m in models) / len(models)
+        p[:seen] = (n[:seen] - discount * known["kept"].to_numpy() / len(shares)) / (CONCENTRATION + total)
+        p[:seen] += share_up * known["spelt"].to_numpy() / len(shares)
         own, base = np.log10(p), np.log10((n + ADDED) / (total + ADDED * (types + 1)))
         return pa.table(
             {
