@@ -254,6 +254,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     words nor make others lose any; rows with the same id count as copies of
     one document. A column called ``repeats`` is replaced.
     """
-    marks = repeated(docs, window).withColumnRenamed("doc_id", "marked_id")
-    joined = docs.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
-    return joined.withColumn("repeats", without_repeats(F.col("text"), F.col("marks"), window)).select(*[c for c in docs.columns if c != "repeats"], "repeats")
+    marks = repeated(docs, window)
+    found = without_repeats(docs["text"], marks["marks"], window).alias("repeats")
+    own = [docs[c] for c in docs.columns if c != "repeats"]
+    return docs.join(marks, docs["doc_id"] == marks["doc_id"], "left").select(*own, found)
