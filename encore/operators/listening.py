@@ -78,22 +78,26 @@ def share_ratings(counts: DataFrame) -> DataFrame:
     return ratings_with_counts(counts).drop("plays")
 
 
-def training_set(ratings: DataFrame, dictionary: DataFrame, salts: int = 64) -> DataFrame:
-    """Ratings joined to dictionary entries on the exact artist id.
+def named_ratings(ratings: DataFrame, names: DataFrame, salts: int = 64) -> DataFrame:
+    """Ratings joined to (artist_id, artist_name, ...) rows on the exact artist id.
 
     An id with several names yields one row per name. The blank id is shared
     by many artists and rated by many listeners, so its rows are salted across
     ``salts`` tasks instead of meeting in one.
     """
-    joined = salted_join(
+    return salted_join(
         ratings,
-        dictionary,
+        names,
         "artist_id",
         hot=F.col("artist_id") == "",
         spread_by=F.col("user_id"),
         salts=salts,
     )
-    return joined.select("user_id", "artist_id", "rating", "artist_name", "artist_num")
+
+
+def training_set(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(user_id, artist_id, rating, artist_name, artist_num): what the model trains on."""
+    return named_ratings(ratings, dictionary).select("user_id", "artist_id", "rating", "artist_name", "artist_num")
 
 
 def add_day_counts(stored_counts: DataFrame | None, day_plays: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.joins import broadcast_if_small
+from encore.operators.numbering import dense_number
 
-# Listeners or artists per scoring block: a block pair scores at most
-# BLOCK x BLOCK pairs in one task, in memory, and keeps only each listener's
-# best k of them.
-BLOCK = 2048
+# Listeners or artists per scoring block. A task scores a block pair in tiles
+# of TILE listeners and keeps only each listener's best k.
+BLOCK = 100_000
+TILE = 128
 
 MESSAGE_PREFIX = "Usuario: "
 MESSAGE_MIDDLE = ", te recomiendo el artista: "
@@ -73,24 +73,33 @@ def _top_k_block(k: int):
         artists = artists.sort_values("artist_num", kind="stable")
         uf = np.vstack(users["features"].to_numpy()).astype(np.float64)
         af = np.vstack(artists["features"].to_numpy()).astype(np.float64)
-        scores = (uf @ af.T).astype(np.float32)
-        take = min(k, scores.shape[1])
-        # Stable sort on the negated score keeps ascending artist numbers among ties.
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(scores.shape[0]), take)
-        cols = order.reshape(-1)
+        take = min(k, len(af))
+        tiles = []
+        for start in range(0, len(uf), TILE):
+            scores = (uf[start : start + TILE] @ af.T).astype(np.float32)
+            least = np.partition(scores, len(af) - take, axis=1)[:, len(af) - take]
+            rows, cols = np.nonzero(scores >= least[:, None])
+            # Among equal scores the smaller artist number comes first, and stays.
+            order = np.lexsort((cols, -scores[rows, cols], rows))
+            rows, cols = rows[order], cols[order]
+            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            rows, cols = rows[place < take], cols[place < take]
+            tiles.append((rows + start, cols, scores[rows, cols]))
+        rows, cols, best = (np.concatenate(x) for x in zip(*tiles))
         return pd.DataFrame(
             {
                 "user_id": users["user_id"].to_numpy()[rows].astype("int64"),
                 "artist_num": artists["artist_num"].to_numpy()[cols].astype("int32"),
-                "score": scores[rows, cols],
+                "score": best,
             }
         )
 
     return score_block
 
 
-def top_k(user_factors: DataFrame, artist_factors: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+def top_k(
+    user_factors: DataFrame, artist_factors: DataFrame, k: int, block: int = BLOCK, listeners: int | None = None
+) -> DataFrame:
     """(user_id, rank, artist_num, score): each listener's k best artists.
 
     Rank orders by score descending, then artist number ascending. Listeners
@@ -99,9 +108,10 @@ def top_k(user_factors: DataFrame, artist_factors: DataFrame, k: int, block: int
     with a matrix product and keeps each listener's best k. Only k rows per
     listener and artist block leave the task, so all pairs are never
     materialised or shuffled. A final window per listener ranks at most
-    k x (number of artist blocks) rows.
+    k x (number of artist blocks) rows. ``listeners`` is an upper bound of their
+    number, where it is known without computing ``user_factors``.
     """
-    n_users = user_factors.count()
+    n_users = user_factors.count() if listeners is None else listeners
     n_artists = artist_factors.count()
     schema = T.StructType(
         [
@@ -160,8 +170,8 @@ def fit_errors(training: DataFrame, model_artists: DataFrame, artist_factors: Da
     A training row counts for a model when its exact (id, name) is in that
     model's dictionary and the listener has factors there.
     """
-    dictionary = broadcast_if_small(model_artists.select("model_date", "artist_id", "artist_name", "artist_num"))
-    a = broadcast_if_small(artist_factors.select("model_date", "artist_num", F.col("features").alias("_af")))
+    dictionary = model_artists.select("model_date", "artist_id", "artist_name", "artist_num")
+    a = artist_factors.select("model_date", "artist_num", F.col("features").alias("_af"))
     u = listener_factors.select("model_date", "user_id", F.col("features").alias("_uf"))
     rows = (
         training.select("user_id", "artist_id", "artist_name", "rating")
@@ -187,34 +197,39 @@ def train_model(
     max_iter: int = 10,
     reg: float = 0.001,
     seed: int = 42,
+    blocks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit explicit-feedback ALS on every training row; return (listener, artist) factors.
 
-    Returns ``(user_id, features)`` and ``(artist_num, features)``. ALS ids
-    are 32-bit, so a listener id beyond that range is an error rather than a
-    silent wrap.
+    Returns ``(user_id, features)`` and ``(artist_num, features)``. ALS takes
+    32-bit ids, so listeners are numbered densely for the fit and get their own
+    ids back afterwards. ``blocks`` is how many parts the fit cuts listeners and
+    artists into: by default one for each 100,000 listeners, at least ten.
     """
-    rows = training.select(
-        F.col("user_id"),
+    listeners = dense_number(training.select("user_id").distinct(), ["user_id"], "_listener").withColumn(
+        "_listener", F.col("_listener").cast("int")
+    )
+    blocks = blocks or max(10, listeners.count() // 100_000)
+    rows = training.join(listeners, "user_id").select(
+        "_listener",
         F.col("artist_num").cast("int").alias("artist_num"),
         F.col("rating").cast("float").alias("rating"),
     )
-    too_big = rows.where(F.col("user_id") > F.lit(2**31 - 1)).limit(1).count()
-    if too_big:
-        raise ValueError("listener ids above 2^31-1 cannot be ALS ids")
     als = ALS(
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
         seed=seed,
         implicitPrefs=False,
-        userCol="user_id",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        userCol="_listener",
         itemCol="artist_num",
         ratingCol="rating",
         coldStartStrategy="drop",
     )
-    model = als.fit(rows.withColumn("user_id", F.col("user_id").cast("int")))
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
+    model = als.fit(rows)
+    users = model.userFactors.join(listeners, F.col("id") == F.col("_listener")).select("user_id", "features")
     artists = model.itemFactors.select(F.col("id").cast("int").alias("artist_num"), "features")
     return users, artists
 

@@ -8,6 +8,8 @@ non-Latin letters.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,28 @@ def parse_plays(play_lines: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["seq"])
 
 
+def listener_deliveries(play_lines: DataFrame) -> DataFrame:
+    """As :func:`listener_plays`, repeated deliveries included.
+
+    For results that repeats can't change (distinct values, first plays); it
+    needs no shuffle.
+    """
+    return parse_play_records(play_lines).select(*PLAY_COLUMNS).where(F.col("user_id").isNotNull())
+
+
+def arrived(play_lines: DataFrame, first: datetime.date | None = None, last: datetime.date | None = None) -> DataFrame:
+    """Records that arrived on the UTC dates ``first`` to ``last``; the filter reaches the Parquet scan."""
+
+    def midnight(day: datetime.date) -> Column:
+        return F.lit(f"{day:%Y-%m-%d} 00:00:00Z").cast("timestamp")
+
+    if first is not None:
+        play_lines = play_lines.where(F.col("arrived_at") >= midnight(first))
+    if last is not None:
+        play_lines = play_lines.where(F.col("arrived_at") < midnight(last + datetime.timedelta(days=1)))
+    return play_lines
+
+
 def listener_plays(play_lines: DataFrame) -> DataFrame:
     """Typed plays with a usable listener id: the input of every listening job."""
     return parse_plays(play_lines).where(F.col("user_id").isNotNull())
@@ -161,14 +185,13 @@ def play_field_count(line: Column) -> Column:
     return F.size(F.split(drop_trailing_cr(line), "\t", -1))
 
 
-def quarantine_bad_plays(play_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct plays into (bad, good).
+def judged_plays(play_lines: DataFrame) -> DataFrame:
+    """Distinct plays with their raw ``line`` and the ``reason`` why they can't be used, null for good ones.
 
-    A record is bad with the first reason that applies: 'short_line' (fewer
-    than five fields), 'bad_user' (no usable id), 'bad_time' (no usable play
-    time). ``bad`` holds (seq, reason, line); ``good`` holds typed plays.
+    The first reason that applies: 'short_line' (fewer than five fields),
+    'bad_user' (no usable id), 'bad_time' (no usable play time).
     """
-    records = (
+    return (
         parse_play_records(play_lines)
         .select(*PLAY_COLUMNS, "line")
         .dropDuplicates(["seq"])
@@ -179,6 +202,3 @@ def quarantine_bad_plays(play_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             .when(F.col("played_at").isNull(), F.lit("bad_time")),
         )
     )
-    bad = records.where(F.col("reason").isNotNull()).select("seq", "reason", "line")
-    good = records.where(F.col("reason").isNull()).select(*PLAY_COLUMNS)
-    return bad, good

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.segments import SEGMENT_LABELS, segment_of
-from encore.operators.joins import skew_safe_lookup
 from encore.operators.numbering import number_within_groups
 from encore.operators.upserts import profile_history
 
@@ -92,8 +91,8 @@ def assign_banners(status: DataFrame, banners: DataFrame) -> DataFrame:
 def enrich_plays(plays: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each play with its listener's current profile; plays without one are kept."""
     prof = profiles.select("user_id", "gender", "age", "country", F.lit(True).alias("has_profile"))
-    # A listener with a large share of all plays is spread over several tasks.
-    return skew_safe_lookup(plays, prof, "user_id", how="left").select(
+    # Spark splits the partition of a listener with very many plays at run time.
+    return plays.join(prof, "user_id", "left").select(
         "seq",
         "user_id",
         "artist_id",

@@ -1,12 +1,10 @@
-"""Exchange jobs: Avro plays, profile rows for the relational table, synthetic load."""
+"""Exchange jobs: Avro plays, profile rows for the relational table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from encore.operators import synthetic
-from encore.operators.parsing import listener_plays, parse_plays
+from encore.operators.parsing import parse_plays
 from encore.sources import avro
 from encore.sources.jdbc import append_profiles, profile_rows_for_export
 from encore.sources.tables import read_table
@@ -35,22 +33,3 @@ def export_profiles_to_sql(
     if url and table:
         append_profiles(rows, url, table, properties)
     return rows
-
-
-def generate_profiles_like(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Synthetic profiles, as many as the tables have profile lines, ids after the largest listener id."""
-    lines = read_table(spark, tables_dir, "profile_lines")
-    n = lines.count()
-    top = listener_plays(read_table(spark, tables_dir, "play_lines")).agg(F.max("user_id")).first()[0] or 0
-    return synthetic.generate_profiles(spark, n, first_id=int(top) + 1, seed=seed)
-
-
-def generate_plays_like(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Synthetic plays with the tables' record, listener and artist counts."""
-    plays = listener_plays(read_table(spark, tables_dir, "play_lines"))
-    stats = plays.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct("user_id").alias("users"),
-        F.approx_count_distinct("artist_id").alias("artists"),
-    ).first()
-    return synthetic.generate_plays(spark, stats["n"], max(1, stats["users"]), max(1, stats["artists"]), seed=seed)

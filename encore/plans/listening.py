@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import listening as L
-from encore.operators.parsing import listener_plays, normalize_user_ids, parse_plays, quarantine_bad_plays
+from encore.operators.parsing import PLAY_COLUMNS, judged_plays, listener_deliveries, listener_plays, normalize_user_ids, parse_plays
 from encore.sources.tables import read_table
+from encore.sources.workspace import work_dir
 
 # DuckDB: raw play records split into positional fields (one trailing CR dropped).
 PLAY_RECORDS_SQL = r"""
@@ -94,6 +95,16 @@ def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listener_plays(read_table(spark, tables_dir, "play_lines"))
 
 
+def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays with repeated deliveries, for results that repeats can't change."""
+    return listener_deliveries(read_table(spark, tables_dir, "play_lines"))
+
+
+def latest_arrival_date(spark: SparkSession, tables_dir: str):
+    """UTC date of the last play by a usable listener id; None without any."""
+    return deliveries(spark, tables_dir).agg(F.max("ingest_date")).first()[0]
+
+
 def parse_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed plays, one per distinct delivery seq, bad ids included."""
     return parse_plays(read_table(spark, tables_dir, "play_lines"))
@@ -106,11 +117,22 @@ def normalize_user_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be used, with the first reason that applies."""
-    bad, _good = quarantine_bad_plays(read_table(spark, tables_dir, "play_lines"))
+    """Write bad and good records to a table each; return the bad ones with the first reason that applies."""
+    bad, _ = quarantine_bad_plays(spark, tables_dir, f"{work_dir(spark, 'quarantine')}/plays")
     return bad
 
 
+def quarantine_bad_plays(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(bad, good): the tables ``usable=false`` and ``usable=true`` under ``folder``, written in one pass.
+
+    Bad rows keep their line and reason, good ones are typed plays.
+    """
+    judged = judged_plays(read_table(spark, tables_dir, "play_lines"))
+    judged.withColumn("usable", F.col("reason").isNull()).write.partitionBy("usable").parquet(folder)
+    written = spark.read.schema(judged.schema.add("usable", "boolean")).parquet(folder)
+    return written.where("not usable").select("seq", "reason", "line"), written.where("usable").select(*PLAY_COLUMNS)
+
+
 def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.play_counts(plays(spark, tables_dir))
 
@@ -120,19 +142,19 @@ def plays_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artists_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.artists_per_user(L.play_counts(plays(spark, tables_dir)))
+    return L.artists_per_user(L.play_counts(deliveries(spark, tables_dir)))
 
 
 def approx_artists_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.approx_artists_per_user(plays(spark, tables_dir))
+    return L.approx_artists_per_user(deliveries(spark, tables_dir))
 
 
 def distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.distinct_artists(plays(spark, tables_dir))
+    return L.distinct_artists(deliveries(spark, tables_dir))
 
 
 def artist_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.artist_dictionary(plays(spark, tables_dir))
+    return L.artist_dictionary(deliveries(spark, tables_dir))
 
 
 def share_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,4 +164,4 @@ def share_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings with dictionary numbers and names: the rows the model trains on."""
     p = plays(spark, tables_dir)
-    return L.training_set(L.share_ratings(L.play_counts(p)), L.artist_dictionary(p))
+    return L.training_set(L.share_ratings(L.play_counts(p)), L.artist_dictionary(deliveries(spark, tables_dir)))

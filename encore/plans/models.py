@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import model as M
 from encore.operators.listening import artist_dictionary, play_counts, share_ratings, training_set
-from encore.plans.listening import plays
+from encore.plans.listening import deliveries, latest_arrival_date, plays
 from encore.plans.serving import latest_model_date, model_tables
 from encore.sources.models import load_model, save_model
 from encore.sources.workspace import checkpoint_root, work_dir
@@ -20,7 +20,7 @@ SEED = 42
 
 def _training(spark: SparkSession, tables_dir: str):
     p = plays(spark, tables_dir)
-    dictionary = artist_dictionary(p)
+    dictionary = artist_dictionary(deliveries(spark, tables_dir))
     return training_set(share_ratings(play_counts(p)), dictionary), dictionary
 
 
@@ -43,7 +43,7 @@ def train_and_save_model(
     checkpoint_root(spark)
     training, dictionary = _training(spark, tables_dir)
     if run_date is None:
-        run_date = plays(spark, tables_dir).agg(F.max("ingest_date")).first()[0]
+        run_date = latest_arrival_date(spark, tables_dir)
     users, artists = M.train_model(training, RANK, ITERATIONS, REG, SEED)
     model_root = model_root or work_dir(spark, "models")
     save_model(users, artists, dictionary, model_root, run_date)

@@ -6,12 +6,18 @@ constants state the same results for DuckDB.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import listening as L
 from encore.operators import quality as Q
+from encore.operators import history as H
+from encore.operators.model import of_date
 from encore.operators.parsing import parse_plays
 from encore.plans.listening import PLAYS_SQL, plays
+from encore.plans.serving import latest_model_date
 from encore.plans.targeting import TARGETING_SQL, parsed_profiles
 from encore.sources.tables import read_table
 
@@ -95,3 +101,85 @@ def artist_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_number_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between the earliest and the latest saved dictionary."""
     return Q.artist_number_changes(read_table(spark, tables_dir, "model_artists"))
+
+
+ARTIST_REACH_PER_DAY_SQL = (
+    PLAYS_SQL
+    + """SELECT a.artist_num, p.ingest_date, count(DISTINCT p.user_id) AS listeners, count(*) AS plays
+FROM plays p LEFT JOIN (SELECT * FROM model_artists WHERE model_date = (SELECT max(model_date) FROM model_artists)) a
+  ON a.artist_id = p.artist_id AND a.artist_name = p.artist_name
+GROUP BY a.artist_num, p.ingest_date"""
+)
+
+LISTENER_TASTE_DRIFT_SQL = (
+    PLAYS_SQL
+    + """,
+windows AS (
+  SELECT user_id, artist_id, count(*) FILTER (WHERE ingest_date <= DATE '2026-03-15') AS e,
+         count(*) FILTER (WHERE ingest_date > DATE '2026-03-15') AS l
+  FROM plays GROUP BY ALL
+),
+shares AS (
+  SELECT user_id, artist_id, e / nullif(sum(e) OVER (PARTITION BY user_id), 0) AS earlier_rating,
+         l / nullif(sum(l) OVER (PARTITION BY user_id), 0) AS later_rating
+  FROM windows
+)
+SELECT *, sum(abs(earlier_rating - later_rating)) OVER (PARTITION BY user_id) / 2 AS drift FROM shares"""
+)
+
+LISTENING_SESSIONS_SQL = (
+    PLAYS_SQL
+    + """,
+gaps AS (
+  SELECT *, coalesce(played_at > lag(played_at) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM plays WHERE played_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY played_at, seq)
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY played_at, seq) AS session FROM gaps)
+SELECT user_id, min(played_at) AS started_at, max(played_at) AS ended_at, count(*) AS plays,
+       count(DISTINCT {'id': artist_id, 'name': artist_name}) AS artists
+FROM numbered GROUP BY user_id, session"""
+)
+
+PROFILE_HISTORY_SQL = (
+    TARGETING_SQL
+    + """,
+loads AS (SELECT DISTINCT user_id, load_date FROM parsed_profiles WHERE user_id IS NOT NULL),
+states AS (
+  SELECT l.user_id, l.load_date,
+         arg_max(p.gender, (p.load_date, p.line_id)) FILTER (WHERE p.gender IS NOT NULL) AS gender,
+         arg_max(p.age, (p.load_date, p.line_id)) FILTER (WHERE p.age IS NOT NULL) AS age,
+         arg_max(p.country, (p.load_date, p.line_id)) FILTER (WHERE p.country IS NOT NULL) AS country,
+         arg_max(p.registered, (p.load_date, p.line_id)) FILTER (WHERE p.registered IS NOT NULL) AS registered
+  FROM loads l JOIN parsed_profiles p ON p.user_id = l.user_id AND p.load_date <= l.load_date
+  GROUP BY l.user_id, l.load_date
+),
+changes AS (
+  SELECT *, (gender, age, country, registered) IS NOT DISTINCT FROM lag((gender, age, country, registered)) OVER w AS same
+  FROM states WINDOW w AS (PARTITION BY user_id ORDER BY load_date)
+)
+SELECT user_id, load_date AS valid_from, lead(load_date) OVER (PARTITION BY user_id ORDER BY load_date) AS valid_to,
+       gender, age, country, registered
+FROM changes WHERE NOT same"""
+)
+
+
+def artist_reach_per_day(spark: SparkSession, tables_dir: str, model_date=None) -> DataFrame:
+    """Listeners and plays per artist number of a model (default: the latest) and arrival date."""
+    model_date = model_date or latest_model_date(spark, tables_dir)
+    return H.artist_reach(plays(spark, tables_dir), of_date(read_table(spark, tables_dir, "model_artists"), model_date))
+
+
+def listener_taste_drift(spark: SparkSession, tables_dir: str, last_earlier=datetime.date(2026, 3, 15)) -> DataFrame:
+    """Ratings of arrival dates up to ``last_earlier`` beside those of later dates."""
+    day = F.col("ingest_date")
+    return H.taste_drift(plays(spark, tables_dir), day <= F.lit(last_earlier), day > F.lit(last_earlier))
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Sessions of each listener, apart by pauses of more than ``pause_minutes``."""
+    return H.sessions(plays(spark, tables_dir), pause_minutes)
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each listener's profile with the dates it held."""
+    return H.profile_versions(parsed_profiles(spark, tables_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import model as M
-from encore.operators.listening import artist_dictionary, play_counts, share_ratings, training_set
+from encore.operators.listening import distinct_artists, named_ratings, play_counts, share_ratings
+from encore.operators.parsing import arrived, listener_deliveries
 from encore.operators.targeting import playing_listeners
-from encore.plans.listening import PLAYS_SQL, plays
+from encore.plans.listening import PLAYS_SQL, deliveries, latest_arrival_date, plays
 from encore.sources.tables import read_table
 
 TOP_K = 10
@@ -96,29 +97,29 @@ def model_tables(spark: SparkSession, tables_dir: str, model_date=None):
     return model_date, users, artists, dictionary
 
 
-def _listeners_on(p: DataFrame, day) -> DataFrame:
-    if day is None:
-        day = p.agg(F.max("ingest_date")).first()[0]
-    return playing_listeners(p.where(F.col("ingest_date") == F.lit(day).cast("date")))
+def _listeners_on(spark: SparkSession, tables_dir: str, day) -> DataFrame:
+    lines = read_table(spark, tables_dir, "play_lines")
+    day = day or latest_arrival_date(spark, tables_dir)
+    return playing_listeners(listener_deliveries(arrived(lines, day, day) if day else lines))
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str, day=None, model_date=None) -> DataFrame:
     """Every listener of arrival date ``day`` with every artist of the model."""
     _, _, _, dictionary = model_tables(spark, tables_dir, model_date)
-    return M.candidate_pairs(_listeners_on(plays(spark, tables_dir), day), dictionary)
+    return M.candidate_pairs(_listeners_on(spark, tables_dir, day), dictionary)
 
 
 def score_pairs(spark: SparkSession, tables_dir: str, day=None, model_date=None) -> DataFrame:
     """Predicted ratings of the candidate pairs that have both factor rows."""
     _, users, artists, dictionary = model_tables(spark, tables_dir, model_date)
-    pairs = M.candidate_pairs(_listeners_on(plays(spark, tables_dir), day), dictionary)
+    pairs = M.candidate_pairs(_listeners_on(spark, tables_dir, day), dictionary)
     return M.score_pairs(pairs, users, artists)
 
 
 def _top(spark: SparkSession, tables_dir: str, model_date=None):
     _, users, artists, dictionary = model_tables(spark, tables_dir, model_date)
-    playing = users.join(playing_listeners(plays(spark, tables_dir)), "user_id", "left_semi")
-    top = M.top_k(playing, artists, 1).select("user_id", "artist_num", "score")
+    playing = users.join(playing_listeners(deliveries(spark, tables_dir)), "user_id", "left_semi")
+    top = M.top_k(playing, artists, 1, listeners=users.count()).select("user_id", "artist_num", "score")
     return top, dictionary
 
 
@@ -145,10 +146,9 @@ def recommendation_messages(spark: SparkSession, tables_dir: str, model_date=Non
 
 def model_fit_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each saved model reproduces today's training ratings."""
-    p = plays(spark, tables_dir)
-    training = training_set(share_ratings(play_counts(p)), artist_dictionary(p))
+    ratings = share_ratings(play_counts(plays(spark, tables_dir)))
     return M.fit_errors(
-        training,
+        named_ratings(ratings, distinct_artists(deliveries(spark, tables_dir))),
         read_table(spark, tables_dir, "model_artists"),
         read_table(spark, tables_dir, "artist_factors"),
         read_table(spark, tables_dir, "listener_factors"),

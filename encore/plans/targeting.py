@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import targeting as G
 from encore.operators.parsing import parse_banners, parse_profiles
 from encore.operators.upserts import upsert_banners, upsert_profiles
-from encore.plans.listening import PLAYS_SQL, plays
+from encore.plans.listening import PLAYS_SQL, deliveries, latest_arrival_date, plays
 from encore.sources.tables import read_table
 
 EVERY = 4
@@ -218,7 +218,7 @@ def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.profile_status(G.playing_listeners(plays(spark, tables_dir)), current_profiles(spark, tables_dir))
+    return G.profile_status(G.playing_listeners(deliveries(spark, tables_dir)), current_profiles(spark, tables_dir))
 
 
 def profile_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,10 +235,8 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_new_users(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Listeners of arrival date ``day`` (default: the latest), new or returning."""
-    p = plays(spark, tables_dir)
-    if day is None:
-        day = p.agg(F.max("ingest_date")).first()[0]
-    return G.split_new_users(p, day)
+    day = day or latest_arrival_date(spark, tables_dir)
+    return G.split_new_users(deliveries(spark, tables_dir), day)
 
 
 def play_counters(spark: SparkSession, tables_dir: str, every: int = EVERY) -> DataFrame:
@@ -252,12 +250,12 @@ def _sticky(spark: SparkSession, tables_dir: str, p: DataFrame) -> DataFrame:
 
 
 def sticky_banners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sticky(spark, tables_dir, plays(spark, tables_dir))
+    return _sticky(spark, tables_dir, deliveries(spark, tables_dir))
 
 
 def banner_impressions(spark: SparkSession, tables_dir: str, every: int = EVERY) -> DataFrame:
     p = plays(spark, tables_dir)
-    return G.banner_impressions(p, _sticky(spark, tables_dir, p), every)
+    return G.banner_impressions(p, _sticky(spark, tables_dir, deliveries(spark, tables_dir)), every)
 
 
 def banner_state(spark: SparkSession, tables_dir: str, every: int = EVERY) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from encore.sources.models import path_exists
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """A Hadoop path and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -22,7 +23,7 @@ def _fs(spark: SparkSession, path: str):
 
 def snapshot_versions(spark: SparkSession, store_dir: str) -> list[int]:
     """Versions of complete snapshots, ascending."""
-    hpath, fs = _fs(spark, store_dir)
+    hpath, fs = file_system(spark, store_dir)
     if not fs.exists(hpath):
         return []
     versions = []
@@ -56,15 +57,11 @@ def write_next(df: DataFrame, store_dir: str) -> str:
 
 def ensure_store(spark: SparkSession, store_dir: str) -> None:
     """Create the store folder if it is absent."""
-    hpath, fs = _fs(spark, store_dir)
+    hpath, fs = file_system(spark, store_dir)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def with_order(df: DataFrame, fields: list[str], order) -> DataFrame:
     """Attach, per field, the order of the row that supplied it (null when the field is null)."""
     return df.select(

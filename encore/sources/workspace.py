@@ -43,8 +43,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path

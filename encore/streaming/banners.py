@@ -1,11 +1,12 @@
 """The banner stream: a per-listener play counter with a banner fixed at the first play.
 
 State per listener (checkpointed, never expires): plays seen, the counter
-(plays modulo ``every``), the last seq counted, the first seq and the status
-and banner chosen at the first play. Each micro-batch hands a listener's new
-plays to one pandas call; they are sorted by seq and plays at or below the
-stored seq are repeats and skipped, so a redelivered record never counts
-twice even across batches. Batch sizes are bounded by the source's per-trigger
+(plays modulo ``every``), the first seq, the status and banner chosen at the
+first play, and the last position counted in each partition of the topic. Each
+micro-batch hands a listener's new plays to one pandas call. A play at or below
+the stored position of its own partition is a repeat and skipped, so a
+redelivered record never counts twice even across batches, and partitions may
+run ahead of each other. Batch sizes are bounded by the source's per-trigger
 limit, which also bounds what one hot listener brings to one task.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,14 +24,15 @@ from encore.operators.parsing import play_fields
 from encore.operators.targeting import assign_as_of, check_every
 from encore.functions.times import utc_date
 
-STATE_SCHEMA = "plays LONG, counter INT, last_seq LONG, first_seq LONG, status STRING, banner STRING"
+POSITIONS = "partitions ARRAY<INT>, positions ARRAY<LONG>"
+STATE_SCHEMA = f"plays LONG, counter INT, first_seq LONG, status STRING, banner STRING, {POSITIONS}"
 IMPRESSION_SCHEMA = "user_id LONG, seq LONG, nth LONG, status STRING, banner STRING"
-COUNT_STATE_SCHEMA = "plays LONG, last_seq LONG"
+COUNT_STATE_SCHEMA = f"plays LONG, {POSITIONS}"
 COUNT_SCHEMA = "user_id LONG, plays LONG"
 
 
-def _plays_after_state(last_index: int):
-    """A function returning a listener's new plays of a batch, sorted, repeats removed.
+def _plays_after_state():
+    """A function returning a listener's new plays of a batch in order, and the positions reached.
 
     Built as a closure so that Python workers receive it by value and need
     no access to this package.
@@ -38,12 +40,15 @@ def _plays_after_state(last_index: int):
 
     def new_plays(batches, state):
         frames = [b for b in batches if len(b)]
-        if not frames:
-            return pd.DataFrame()
-        pdf = pd.concat(frames, ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
-        if state.exists:
-            pdf = pdf[pdf["seq"] > state.get[last_index]]
-        return pdf
+        reached = dict(zip(*state.get[-2:])) if state.exists else {}
+        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({"seq": [], "partition": []})
+        numbered = pdf["partition"] >= 0
+        last = pdf["partition"].map(reached).fillna(-1)
+        new = ~numbered | (~pdf.duplicated(["partition", "seq"]) & (pdf["seq"] > last))
+        pdf = pdf[new].sort_values(["seq", "partition"], kind="stable")
+        for partition, seq in pdf[pdf["partition"] >= 0].groupby("partition")["seq"].max().items():
+            reached[int(partition)] = int(seq)
+        return pdf, (list(reached), list(reached.values()))
 
     return new_plays
 
@@ -51,17 +56,17 @@ def _plays_after_state(last_index: int):
 def banner_step(every: int):
     """The per-listener state update of the banner stream."""
     every = check_every(every)
-    new_plays = _plays_after_state(2)
+    new_plays = _plays_after_state()
 
     def text(v):
         return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = new_plays(batches, state)
+        pdf, reached = new_plays(batches, state)
         if pdf.empty:
             return
         if state.exists:
-            plays, _counter, _last, first_seq, status, banner = state.get
+            plays, _counter, first_seq, status, banner = state.get[:5]
         else:
             first = pdf.iloc[0]
             plays, first_seq = 0, int(first["seq"])
@@ -70,7 +75,7 @@ def banner_step(every: int):
         nth = np.arange(plays + 1, plays + n + 1, dtype=np.int64)
         hit = nth % every == 0
         plays += n
-        state.update((int(plays), int(plays % every), int(pdf["seq"].iloc[-1]), int(first_seq), status, banner))
+        state.update((int(plays), int(plays % every), int(first_seq), status, banner, *reached))
         if hit.any():
             hits = int(hit.sum())
             yield pd.DataFrame(
@@ -88,24 +93,24 @@ def banner_step(every: int):
 
 def count_step():
     """The per-listener running distinct-seq play count; emits the new total."""
-    new_plays = _plays_after_state(1)
+    new_plays = _plays_after_state()
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = new_plays(batches, state)
+        pdf, reached = new_plays(batches, state)
         if pdf.empty:
             return
         plays = (state.get[0] if state.exists else 0) + len(pdf)
-        state.update((int(plays), int(pdf["seq"].iloc[-1])))
+        state.update((int(plays), *reached))
         yield pd.DataFrame({"user_id": [int(key[0])], "plays": [int(plays)]})
 
     return step
 
 
 def typed_records(records: DataFrame) -> DataFrame:
-    """(seq, key, user_id, ingest_date) of topic records with a usable listener id."""
+    """(partition, seq, key, user_id, ingest_date) of topic records with a usable listener id; partition -1 for none."""
     f = play_fields(F.col("value"))
     return records.select(
-        "seq", "key", f["user_id"].alias("user_id"), utc_date(F.col("arrived_at")).alias("ingest_date")
+        F.coalesce("partition", F.lit(-1)).alias("partition"), "seq", "key", f["user_id"].alias("user_id"), utc_date(F.col("arrived_at")).alias("ingest_date")
     ).where(F.col("user_id").isNotNull())
 
 
@@ -114,12 +119,12 @@ def banner_impressions_stream(records: DataFrame, history: DataFrame, catalog: D
 
     ``history`` and ``catalog`` are the static as-of lookups of
     :func:`encore.operators.targeting.targeting_history` and
-    :func:`encore.operators.targeting.catalog_history`; they are read once
-    when the query starts. key is the listener id in plain decimal and
+    :func:`encore.operators.targeting.catalog_history`. Every micro-batch reads
+    them, so pass stored tables, not their computation. key is the listener id in plain decimal and
     value the banner text.
     """
     plays = typed_records(records)
-    assigned = assign_as_of(plays, history, catalog).select("user_id", "seq", "status", "banner")
+    assigned = assign_as_of(plays, history, catalog).select("user_id", "partition", "seq", "status", "banner")
     impressions = assigned.groupBy("user_id").applyInPandasWithState(
         banner_step(every), IMPRESSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -128,7 +133,7 @@ def banner_impressions_stream(records: DataFrame, history: DataFrame, catalog: D
 
 def plays_per_user_stream(records: DataFrame) -> DataFrame:
     """Streaming (user_id, plays) running totals, repeated deliveries counted once."""
-    plays = typed_records(records).select("user_id", "seq")
+    plays = typed_records(records).select("user_id", "partition", "seq")
     return plays.groupBy("user_id").applyInPandasWithState(
         count_step(), COUNT_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -137,3 +142,18 @@ def plays_per_user_stream(records: DataFrame) -> DataFrame:
 def published_banners(impressions: DataFrame) -> DataFrame:
     """The records actually sent: impressions whose banner is not null."""
     return impressions.where(F.col("banner").isNotNull()).select("key", "value")
+
+
+def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(user_id, counter, status, banner) as a stopped banner stream's checkpoint holds them."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.user_id", "value.groupState.counter", "value.groupState.status", "value.groupState.banner")
+
+
+def compare_states(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The stored (user_id, counter, status, banner) of every listener on either side, and whether both sides agree."""
+    fields = ["counter", "status", "banner"]
+    theirs = expected.select("user_id", F.struct(*fields).alias("_expected"))
+    both = stored.select("user_id", F.struct(*fields).alias("_stored")).join(theirs, "user_id", "full")
+    same = F.col("_stored").isNotNull() & F.col("_stored").eqNullSafe(F.col("_expected"))
+    return both.select("user_id", "_stored.*", same.alias("matches"))

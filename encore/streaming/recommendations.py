@@ -8,10 +8,8 @@ Plays are not de-duplicated: every delivery emits, keyed as it arrived.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from encore.operators import model as M
-from encore.operators.joins import broadcast_if_small
 from encore.streaming.banners import typed_records
 
 
@@ -24,9 +22,8 @@ def messages_for_model(users: DataFrame, artists: DataFrame, dictionary: DataFra
 def recommend_on_play(records: DataFrame, messages: DataFrame) -> DataFrame:
     """(seq, key, value) for every record whose listener has a message.
 
-    The static side has one row per listener; it is broadcast when its size
-    is checked to be small and shuffle-joined otherwise.
+    ``messages`` has one row per listener. Every micro-batch reads it, so pass a
+    stored table; Spark broadcasts it while it is below its own size threshold.
     """
     plays = typed_records(records).select("seq", "key", "user_id")
-    lookup = broadcast_if_small(messages.select("user_id", "value"))
-    return plays.join(lookup, "user_id").select("seq", "key", "value")
+    return plays.join(messages.select("user_id", "value"), "user_id").select("seq", "key", "value")

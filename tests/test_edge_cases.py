@@ -15,12 +15,12 @@ from encore.operators import listening as L
 from encore.operators import targeting as G
 from encore.operators.numbering import dense_number, number_within_groups
 from encore.operators.parsing import (
+    judged_plays,
     normalize_user_ids,
     parse_artists,
     parse_banners,
     parse_plays,
     parse_profiles,
-    quarantine_bad_plays,
 )
 from encore.operators.upserts import upsert_artists, upsert_profiles
 
@@ -77,9 +77,8 @@ def test_quarantine_reasons(spark):
         "user_2\tlater\tA\tN\tt",
         "user_3\t2026-03-01 10:00:00\tA\tN\tt",
     ]
-    bad, good = quarantine_bad_plays(play_lines(spark, lines))
-    assert dict(bad.select("seq", "reason").collect()) == {0: "short_line", 1: "bad_user", 2: "bad_time"}
-    assert [r["seq"] for r in good.collect()] == [3]
+    judged = judged_plays(play_lines(spark, lines))
+    assert dict(judged.select("seq", "reason").collect()) == {0: "short_line", 1: "bad_user", 2: "bad_time", 3: None}
 
 
 def test_profiles_keep_every_filled_field(spark):
@@ -132,7 +131,7 @@ def test_ratings_and_blank_id_fan_out(spark):
     )
     ratings = {(r[0], r[1]): r[2] for r in L.share_ratings(L.play_counts(plays)).collect()}
     assert ratings[(1, "A")] == 0.75 and ratings[(1, "B")] == 0.25
-    training = L.training_set(L.share_ratings(L.play_counts(plays)), L.artist_dictionary(plays), salts=4)
+    training = L.training_set(L.share_ratings(L.play_counts(plays)), L.artist_dictionary(plays))
     blank = training.where("artist_id = ''").collect()
     assert len(blank) == 4 and all(r["rating"] == 1.0 for r in blank)
 
@@ -173,16 +172,3 @@ def test_artist_lines_round_trip(spark):
     lines = spark.createDataFrame([("5\t\tName, with \"quotes\"\tand tab",)], "line STRING")
     got = parse_artists(lines).first()
     assert (got["artist_num"], got["artist_id"], got["artist_name"]) == (5, "", 'Name, with "quotes"\tand tab')
-
-
-def test_skew_safe_lookup_equals_plain_join(spark):
-    from encore.operators.joins import skew_safe_lookup
-
-    # One made-up key holds most rows, as a very active listener would.
-    big = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 != 0, F.lit(7)).otherwise(F.col("id") % 50).alias("user_id"), F.col("id").alias("seq")
-    )
-    lookup = spark.range(0, 40).select(F.col("id").alias("user_id"), (F.col("id") * 10).alias("v"))
-    got = sorted(tuple(r) for r in skew_safe_lookup(big, lookup, "user_id", how="left", share=0.01, salts=8).collect())
-    want = sorted(tuple(r) for r in big.join(lookup, "user_id", "left").collect())
-    assert got == want

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from encore.plans import catalog, exchange, listening, models, stores, targeting
+from encore.operators.model import train_model
+from encore.sources.catalog import ensure_tables
 from encore.sources.models import load_model
 from encore.sources.workspace import work_dir
 from tests.conftest import duck_frame
@@ -37,6 +39,34 @@ def test_incremental_equals_full_recount(spark, small_dir):
     assert_same(catalog.incremental_ratings(spark, small_dir).toPandas(), duck_frame(sql, small_dir))
 
 
+def test_second_runs_change_nothing(spark, small_dir):
+    store = f"{work_dir(spark, 'counts-test')}/counts"
+    middle = listening.plays(spark, small_dir).selectExpr("date_add(min(ingest_date), 9)").first()[0]
+    catalog.incremental_ratings(spark, small_dir, day=middle, store_dir=store)
+    first = sorted(catalog.incremental_ratings(spark, small_dir, store_dir=store).collect(), key=str)
+    assert sorted(catalog.incremental_ratings(spark, small_dir, store_dir=store).collect(), key=str) == first
+    assert_same(catalog.incremental_ratings(spark, small_dir).toPandas(), catalog.incremental_ratings(spark, small_dir, store_dir=store).toPandas())
+    with pytest.raises(ValueError):
+        catalog.incremental_ratings(spark, small_dir, day=middle, store_dir=store)
+
+    root = work_dir(spark, "profiles-test")
+    one, two = (catalog.build_profile_table(spark, small_dir, database="encore_profiles_test", root=root).count() for _ in range(2))
+    assert one == two > 0
+
+
+def test_good_and_bad_plays_hold_every_seq_once(spark, small_dir):
+    bad, good = listening.quarantine_bad_plays(spark, small_dir, f"{work_dir(spark, 'quarantine-test')}/plays")
+    seqs = sorted(r[0] for r in bad.select("seq").union(good.select("seq")).collect())
+    assert seqs == sorted(r[0] for r in spark.read.parquet(f"{small_dir}/play_lines.parquet").select("seq").distinct().collect())
+
+
+def test_long_listener_ids_keep_their_factors(spark):
+    ids = [3, 3_000_000_000, 999_999_999_999_999_999]
+    rows = [(u, a, 0.1 * (a + k)) for k, u in enumerate(ids) for a in range(1, 5)]
+    users, artists = train_model(spark.createDataFrame(rows, "user_id long, artist_num int, rating double"), rank=2, max_iter=3)
+    assert sorted(r["user_id"] for r in users.collect()) == ids and artists.count() == 4
+
+
 def test_rebuild_reports_six_tables_and_is_repeatable(spark, small_dir):
     root = work_dir(spark, "rebuild-test")
     first = dict(catalog.rebuild_listening_tables(spark, small_dir, database="encore_rebuild_test", root=root).collect())
@@ -48,10 +78,10 @@ def test_rebuild_reports_six_tables_and_is_repeatable(spark, small_dir):
     assert first["play_counts"] == listening.play_counts(spark, small_dir).count()
 
 
-def test_ensure_tables_leaves_existing_tables(spark, small_dir):
+def test_ensure_tables_leaves_existing_tables(spark):
     root = work_dir(spark, "ensure-test")
-    one = catalog.ensure_tables(spark, small_dir, database="encore_ensure_test", root=root).collect()
-    two = catalog.ensure_tables(spark, small_dir, database="encore_ensure_test", root=root).collect()
+    one = ensure_tables(spark, "encore_ensure_test", root).collect()
+    two = ensure_tables(spark, "encore_ensure_test", root).collect()
     assert sorted(one) == sorted(two) and len(one) == 8
 
 
@@ -73,18 +103,6 @@ def test_loading_a_missing_model_date_fails(spark):
         load_model(spark, root, "2026-01-01")
 
 
-def test_generated_tables_do_not_depend_on_partitioning(spark):
-    from encore.operators.synthetic import generate_plays, generate_profiles
-
-    a = generate_plays(spark, 500, 10, 20, seed=3).collect()
-    b = generate_plays(spark, 500, 10, 20, seed=3).repartition(7).collect()
-    assert sorted(a) == sorted(b)
-    pinned = generate_plays(spark, 100, 10, 20, user=4, seed=3).collect()
-    assert all(r["line"].startswith("user_000004\t") for r in pinned)
-    profiles = generate_profiles(spark, 300, first_id=1000, seed=1).collect()
-    assert [r["user_id"] for r in profiles] == list(range(1000, 1300))
-
-
 def test_approx_artist_counts_stay_within_bounds(spark, sf_dir):
     exact = dict(listening.artists_per_user(spark, sf_dir).collect())
     approx = dict(listening.approx_artists_per_user(spark, sf_dir).collect())

@@ -41,6 +41,10 @@ CASES = [
     ("cold_start_listeners", reports.cold_start_listeners, reports.COLD_START_LISTENERS_SQL),
     ("artist_count", reports.artist_count, reports.ARTIST_COUNT_SQL),
     ("artist_number_changes", reports.artist_number_changes, reports.ARTIST_NUMBER_CHANGES_SQL),
+    ("artist_reach_per_day", reports.artist_reach_per_day, reports.ARTIST_REACH_PER_DAY_SQL),
+    ("listener_taste_drift", reports.listener_taste_drift, reports.LISTENER_TASTE_DRIFT_SQL),
+    ("listening_sessions", reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
+    ("profile_history", reports.profile_history, reports.PROFILE_HISTORY_SQL),
     ("candidate_pairs", serving.candidate_pairs, serving.CANDIDATE_PAIRS_SQL),
     ("score_pairs", serving.score_pairs, serving.SCORE_PAIRS_SQL),
     ("top_artists", serving.top_artists, serving.TOP_ARTISTS_SQL),
