@@ -239,3 +239,29 @@ def factor_rows(users: DataFrame, artists: DataFrame) -> DataFrame:
     return users.select(F.lit("user").alias("entity"), F.col("user_id").cast("long").alias("id"), "features").unionByName(
         artists.select(F.lit("artist").alias("entity"), F.col("artist_num").cast("long").alias("id"), "features")
     )
+
+
+HIT_RATE = "model_date DATE, listeners BIGINT, hits BIGINT, popular_hits BIGINT, hit_rate DOUBLE, popular_hit_rate DOUBLE"
+
+
+def hit_rate(played: DataFrame, users: DataFrame, artists: DataFrame, dictionary: DataFrame, date, k: int) -> DataFrame:
+    """One row of ``HIT_RATE`` for the model of ``date``.
+
+    ``played`` holds plays counted as ``n`` per listener, artist and arrival
+    date. Those after ``date`` are held against each listener's best ``k``
+    artists and against the ``k`` artists with most plays until then.
+    """
+    known = played.join(dictionary, ["artist_id", "artist_name"]).select("user_id", "artist_num", "ingest_date", "n")
+    until = F.col("ingest_date") <= F.lit(date)
+    popular = known.where(until).groupBy("artist_num").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "artist_num").limit(k)
+    later = known.where(~until).select("user_id", "artist_num").distinct().join(users.select("user_id"), "user_id", "left_semi")
+    best = top_k(users, artists, k).select("user_id", "artist_num", F.lit(True).alias("_hit"))
+    marked = later.join(best, ["user_id", "artist_num"], "left").join(
+        F.broadcast(popular.select("artist_num", F.lit(True).alias("_popular"))), "artist_num", "left"
+    )
+    each = marked.groupBy("user_id").agg(F.count("_hit").alias("hits"), F.count("_popular").alias("popular"))
+    total = each.agg(F.count("*").alias("listeners"), F.count_if(F.col("hits") > 0).alias("hits"), F.count_if(F.col("popular") > 0).alias("popular_hits"))
+    some = F.when(F.col("listeners") > 0, F.col("listeners"))
+    return total.select(
+        F.lit(date).alias("model_date"), "*", (F.col("hits") / some).alias("hit_rate"), (F.col("popular_hits") / some).alias("popular_hit_rate")
+    )

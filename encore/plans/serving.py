@@ -7,6 +7,8 @@ state the same results for DuckDB.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,43 @@ GROUP BY d.model_date"""
 )
 
 
+RECOMMENDATION_HIT_RATE_SQL = (
+    PLAYS_SQL
+    + """,
+known AS (
+  SELECT DISTINCT a.model_date, a.artist_num, p.user_id, p.seq, p.ingest_date > a.model_date AS later
+  FROM plays p JOIN model_artists a ON a.artist_id = p.artist_id AND a.artist_name = p.artist_name
+),
+after AS (
+  SELECT DISTINCT k.model_date, k.user_id, k.artist_num FROM known k
+  JOIN listener_factors f ON f.model_date = k.model_date AND f.user_id = k.user_id WHERE k.later
+),
+scores AS (
+  SELECT u.model_date, u.user_id, a.artist_num,
+         CAST(list_dot_product(CAST(u.features AS DOUBLE[]), CAST(a.features AS DOUBLE[])) AS FLOAT) AS score
+  FROM listener_factors u JOIN artist_factors a ON u.model_date = a.model_date
+),
+best AS (
+  SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY model_date, user_id ORDER BY score DESC, artist_num) <= 10
+),
+popular AS (
+  SELECT model_date, artist_num FROM known WHERE NOT later GROUP BY model_date, artist_num
+  QUALIFY row_number() OVER (PARTITION BY model_date ORDER BY count(*) DESC, artist_num) <= 10
+),
+counted AS (
+  SELECT d.model_date, count(DISTINCT a.user_id) AS listeners,
+         count(DISTINCT a.user_id) FILTER (WHERE b.artist_num IS NOT NULL) AS hits,
+         count(DISTINCT a.user_id) FILTER (WHERE p.artist_num IS NOT NULL) AS popular_hits
+  FROM (SELECT DISTINCT model_date FROM listener_factors) d
+  LEFT JOIN after a ON a.model_date = d.model_date
+  LEFT JOIN best b ON b.model_date = a.model_date AND b.user_id = a.user_id AND b.artist_num = a.artist_num
+  LEFT JOIN popular p ON p.model_date = a.model_date AND p.artist_num = a.artist_num
+  GROUP BY d.model_date
+)
+SELECT *, hits / nullif(listeners, 0) AS hit_rate, popular_hits / nullif(listeners, 0) AS popular_hit_rate FROM counted"""
+)
+
+
 def latest_model_date(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "model_artists").agg(F.max("model_date")).first()[0]
 
@@ -135,6 +174,19 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, model_date=None, k
     return M.top_k(users, artists, k)
 
 
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Per saved model: listeners who later played one of its ``k`` recommendations, or of the ``k`` most-played artists."""
+    played = plays(spark, tables_dir).groupBy("user_id", "artist_id", "artist_name", "ingest_date").agg(F.count("*").alias("n"))
+    dates = [r[0] for r in read_table(spark, tables_dir, "listener_factors").select("model_date").distinct().orderBy("model_date").collect()]
+    rates = []
+    for date in dates:
+        _, users, artists, dictionary = model_tables(spark, tables_dir, date)
+        rates.append(M.hit_rate(played, users, artists, dictionary, date, k))
+    if not rates:
+        return spark.createDataFrame([], M.HIT_RATE)
+    return reduce(DataFrame.unionByName, rates)
+
+
 def name_recommendations(spark: SparkSession, tables_dir: str, model_date=None) -> DataFrame:
     top, dictionary = _top(spark, tables_dir, model_date)
     return M.name_recommendations(top, dictionary)

@@ -51,6 +51,7 @@ CASES = [
     ("recommend_all_users", serving.recommend_all_users, serving.RECOMMEND_ALL_USERS_SQL),
     ("name_recommendations", serving.name_recommendations, serving.NAME_RECOMMENDATIONS_SQL),
     ("recommendation_messages", serving.recommendation_messages, serving.RECOMMENDATION_MESSAGES_SQL),
+    ("recommendation_hit_rate", serving.recommendation_hit_rate, serving.RECOMMENDATION_HIT_RATE_SQL),
     ("model_fit_rmse", serving.model_fit_rmse, serving.MODEL_FIT_RMSE_SQL),
 ]
 
