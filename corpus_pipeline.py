@@ -29,17 +29,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of smallest id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: that of smallest id, or any text without an id if the group has no other.
+
+    Texts that share an id are documents of their own; equal rows are one.
+    """
+    key = F.struct(F.isnull("doc_id").alias("without_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, distance=3)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that start earlier; texts that lose nothing stay as they are."""
-    found = repeats.remove_repeats(docs, window=20)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), window=20)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    own = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    return found.select(*[own.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
