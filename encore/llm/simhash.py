@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
+from encore.llm.hot_keys import look_up
 from encore.sources.workspace import checkpoint_root
 
 SEED = 42
@@ -131,8 +132,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
+    prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     roots = components(links(prints.select("print"), distance))
-    member = prints.join(roots, prints["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    named = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(member.join(named, "root").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    member = prints.join(roots, prints["print"] == roots["node"], "left").select("print", "first", "n", F.coalesce("root", "print").alias("root")).checkpoint()
+    named = member.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    found = look_up(member.select("print", "n", "root"), named, "root", F.col("print")).select("print", "n", "component_id").checkpoint()
+    return look_up(rows, found, "print", F.col("doc_id")).select("doc_id", "print", "component_id")

@@ -8,8 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from encore.llm.components import components
+from encore.llm.hot_keys import look_up
 from encore.llm.repeats import remove_repeats
 from encore.llm.simhash import links, near_duplicates
 from tests.llm.rows import LOWER, WORD, documents, odd_texts, prose
@@ -98,3 +100,11 @@ def test_rows_without_an_id_lose_no_words(spark):
     docs = documents(spark, [(None, shared), (None, shared), (3, shared)])
     found = remove_repeats(docs).select("doc_id", "repeats.n_removed").collect()
     assert Counter(map(tuple, found)) == Counter([(None, 0), (None, 0), (3, 0)])
+
+
+def test_look_up_of_hot_missing_and_null_keys(spark):
+    rows = spark.createDataFrame([(k % 3 if k % 2 else k, k) for k in range(300)] + [(None, 1), (-5, 2)], "key long, n long")
+    facts = rows.where("key >= 0").groupBy("key").agg(F.count("*").alias("n"), F.max("n").alias("most"))
+    wanted = sorted(rows.join(facts.drop("n"), "key").collect())
+    for share in (1, 10, 1000):
+        assert sorted(look_up(rows, facts, "key", F.col("n"), share).collect()) == wanted
