@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.hot_keys import look_up
 from encore.sources.workspace import work_dir
 
 ANCHOR = 8
@@ -166,8 +167,10 @@ def repeated(docs: DataFrame, window: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)).cast(k) for c, k in zip(found, kinds, strict=True)], names)
 
     pieces = docs.mapInArrow(find, PIECES)
-    often = pieces.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    pieces.join(often, "anchor", "left_semi").write.parquet(f"{folder}/pieces")
+    often = pieces.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "n", F.lit(True).alias("often"))
+    often.write.parquet(f"{folder}/anchors")
+    often = spark.read.parquet(f"{folder}/anchors")
+    look_up(pieces, often, "anchor", F.col("doc_id")).drop("often").write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     classes = pieces.groupBy("anchor", "body").agg(F.min(F.struct("doc_id", "start", "n", "times")).alias("at"))
@@ -175,7 +178,8 @@ def repeated(docs: DataFrame, window: int = 20) -> DataFrame:
     classes = spark.read.parquet(f"{folder}/classes")
     # an anchor with one piece that holds it once has nothing to compare
     kinds = classes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
-    searched = classes.select("anchor", "doc_id", "start", "n").join(kinds.select("anchor", F.ceil(F.col("kinds") / CROWD).alias("blocks")), "anchor")
+    kinds.select("anchor", F.col("kinds").alias("n"), F.ceil(F.col("kinds") / CROWD).alias("blocks")).write.parquet(f"{folder}/kinds")
+    searched = look_up(classes.select("anchor", "doc_id", "start", "n"), spark.read.parquet(f"{folder}/kinds"), "anchor", F.col("doc_id"))
     shards = max(1, -(-classes.count() // SHARD_PIECES))
 
     wanted = searched.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "blocks")).alias("pieces"))
