@@ -6,12 +6,13 @@ restaurant stands for the last five bytes, its parent for the last four, and so
 on down to none and a uniform choice. Every table opened in a restaurant is a
 customer of its parent.
 
-Seating is sampled by Gibbs. Words are reseated in Spark, given the spelling
-model of the sweep before. The tables they open are then counted as byte grams,
-and the driver reseats those. Their number has a bound: a gram with less than
-one in 2**21 of all customers starts in the restaurant of its last two bytes,
-and there are at most 2**24 such grams. Predictive probabilities are averaged
-over the sweeps after the first.
+Seating is sampled by Gibbs. The tables that words open are counted as byte
+grams. These are dealt into shards by the last three bytes of their context, so
+that a shard holds the restaurants of three and more bytes whole, with all their
+parents down to three bytes, and seats them alone. The tables it opens beyond
+are grams of three bytes, of which there can't be more than 2**24; the driver
+seats those. Words then look up the chances of their grams and are reseated.
+Predictive probabilities are averaged over the sweeps after the first.
 
 Words that the training texts lack count as one unknown word. Its probability is
 all that the spelling model leaves to spellings never seen.
@@ -29,14 +30,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.sources.workspace import checkpoint_root, work_dir
+from encore.sources.workspace import work_dir
 
 ORDER = 6
 CONCENTRATION = 1.0
 BYTE_DISCOUNT = 0.6
-MOST_GRAMS = 1 << 21
+DEALT_BY = 3
 ADDED = 0.1
 BLOCK_TOKENS = 3_000_000
+BLOCK_WORDS = 500_000
+SHARD_WORDS = 50_000
+SEATED = "shard long, length int, gram long, n long, tables long"
 
 
 def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -102,6 +106,8 @@ class Spelling:
         if not length:
             return np.full(len(grams), 1 / 256)
         level = self.levels[length - 1]
+        if not len(level.grams):
+            return self.predict(ending(grams, length - 1), length - 1)
         at = np.minimum(np.searchsorted(level.grams, grams), len(level.grams) - 1)
         out = level.chance[at]
         new = np.flatnonzero(level.grams[at] != grams)
@@ -112,34 +118,34 @@ class Spelling:
             out[new] = share * self.predict(ending(grams[new], length - 1), length - 1)
         return out
 
-    def probability(self, words: list[bytes]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        grams, starts = spelled(words)
-        found, inverse = np.unique(grams, return_inverse=True)
-        return np.exp(np.add.reduceat(np.log(self.predict(found, ORDER))[inverse], starts))
 
+Seating = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-def seat_bytes(customers: dict[int, tuple[np.ndarray, np.ndarray]], last: Spelling | None, rng: np.random.Generator) -> Spelling:
-    """One sweep over all byte restaurants, the longest contexts first, given the predictions of the last sweep.
 
-    ``customers``: by gram length, grams and how many customers start there.
+def seat_bytes(grams: np.ndarray, counts: np.ndarray, lengths: range, last: Spelling | None, rng: np.random.Generator) -> Seating:
+    """One sweep over byte restaurants, the longest contexts first, given the predictions of the last sweep.
+
+    ``grams`` and ``counts`` are the customers of the first of ``lengths``.
+    Returns grams, customers and tables by gram length.
     """
     seated = {}
-    passed = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    for length in range(ORDER, 0, -1):
-        new = customers.get(length, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-        grams, counts = summed(np.concatenate([ending(passed[0], length), new[0]]), np.concatenate([passed[1], new[1]]))
+    for length in lengths:
+        grams, counts = summed(ending(grams, length), counts)
         contexts, own = np.unique(grams >> 8, return_inverse=True)
         parent = last.predict(ending(grams, length - 1), length - 1) if last else np.full(len(grams), 1 / 64)
-        tables = np.minimum(counts, 1)
-        total = np.bincount(own, tables, len(contexts))
-        tables = seat(counts, (CONCENTRATION + BYTE_DISCOUNT * total[own]) * parent, BYTE_DISCOUNT, rng)
-        seated[length] = grams, counts, tables, contexts, own
-        passed = grams, tables
-    levels: list[Level] = []
-    for length in range(1, ORDER + 1):
-        grams, counts, tables, contexts, own = seated[length]
+        known = np.bincount(own, np.minimum(counts, 1), len(contexts))
+        tables = seat(counts, (CONCENTRATION + BYTE_DISCOUNT * known[own]) * parent, BYTE_DISCOUNT, rng)
+        seated[length] = grams, counts, tables
+        counts = tables
+    return seated
+
+
+def predictions(seated: Seating, below: Spelling) -> Spelling:
+    """Adds the levels of a seating to those of all shorter grams."""
+    levels = list(below.levels)
+    for length in sorted(seated):
+        grams, counts, tables = seated[length]
+        contexts, own = np.unique(grams >> 8, return_inverse=True)
         everyone, total = np.bincount(own, counts, len(contexts)), np.bincount(own, tables, len(contexts))
         share = (CONCENTRATION + BYTE_DISCOUNT * total) / (CONCENTRATION + everyone)
         parent = Spelling(levels).predict(ending(grams, length - 1), length - 1)
@@ -148,6 +154,76 @@ def seat_bytes(customers: dict[int, tuple[np.ndarray, np.ndarray]], last: Spelli
     return Spelling(levels)
 
 
+def shard_seating(rows: pa.Table) -> Seating:
+    """The stored seating of one shard."""
+    length = rows["length"].to_numpy()
+    columns = [rows[c].to_numpy() for c in ("gram", "n", "tables")]
+    out = {}
+    for k in range(DEALT_BY + 1, ORDER + 1):
+        own = np.flatnonzero(length == k)
+        own = own[np.argsort(columns[0][own])]
+        out[k] = tuple(c[own] for c in columns)
+    return out
+
+
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, n) of (word, tables): how many customers each gram gets."""
+    for batch in batches:
+        grams, starts = spelled(batch["word"].to_pylist())
+        weight = np.repeat(batch["tables"].to_numpy(), np.diff(starts, append=len(grams)))
+        found, n = summed(grams, weight)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
+
+
+def seat_grams(customers: DataFrame, before: DataFrame | None, below: Spelling | None, key: list[int], folder: str) -> tuple[DataFrame, Spelling]:
+    """One sweep over all byte restaurants: the stored seating of the long grams, and the predictions of the short ones.
+
+    ``customers``: (shard, gram, n). ``before`` and ``below`` are what the last sweep returned.
+    """
+    spark = customers.sparkSession
+
+    def sit(new: pa.Table, old: pa.Table | None = None) -> pa.Table:
+        last = predictions(shard_seating(old), below) if old is not None else None
+        shard = new["shard"][0].as_py() if len(new) else 0
+        seated = seat_bytes(new["gram"].to_numpy(), new["n"].to_numpy(), range(ORDER, DEALT_BY, -1), last, np.random.default_rng([*key, shard]))
+        sizes = [len(rows[0]) for rows in seated.values()]
+        columns = [np.full(sum(sizes), shard), np.repeat(np.array(list(seated), np.int32), sizes), *map(np.concatenate, zip(*seated.values(), strict=True))]
+        return pa.table(columns, names=["shard", "length", "gram", "n", "tables"])
+
+    dealt = customers.groupBy("shard")
+    if before is None:
+        rows = dealt.applyInArrow(lambda new: sit(new), SEATED)
+    else:
+        rows = dealt.cogroup(before.groupBy("shard")).applyInArrow(lambda new, old: sit(new, old), SEATED)
+    rows.write.parquet(folder)
+    seated = spark.read.schema(SEATED).parquet(folder)
+    short = F.col("gram").bitwiseAND((1 << 8 * DEALT_BY) - 1).alias("gram")
+    passed = seated.where(F.col("length") == DEALT_BY + 1).groupBy(short).agg(F.sum("tables").alias("n")).toArrow()
+    lower = seat_bytes(passed["gram"].to_numpy(), passed["n"].to_numpy(), range(DEALT_BY, 0, -1), below, np.random.default_rng(key))
+    return seated, predictions(lower, Spelling([]))
+
+
+def shard_of(gram: str, shards: int) -> F.Column:
+    context = F.shiftright(gram, 8).bitwiseAND((1 << 8 * DEALT_BY) - 1)
+    return F.pmod(F.xxhash64(context), F.lit(shards)).cast("long").alias("shard")
+
+
+def gram_chances(words: DataFrame, seated: DataFrame, below: Spelling, shards: int) -> DataFrame:
+    """(block, gram, chance) of all grams that spell the words (block, word) of each block."""
+
+    def ask(block: pa.Table) -> pa.Table:
+        grams = np.unique(spelled(block["word"].to_pylist())[0])
+        return pa.table({"block": np.full(len(grams), block["block"][0].as_py(), np.int32), "gram": grams})
+
+    def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        grams, inverse = np.unique(asked["gram"].to_numpy(), return_inverse=True)
+        chance = predictions(shard_seating(rows), below).predict(grams, ORDER)[inverse]
+        return pa.table({"block": asked["block"], "gram": asked["gram"], "chance": chance})
+
+    asked = words.groupBy("block").applyInArrow(ask, "block int, gram long").select("block", "gram", shard_of("gram", shards))
+    return asked.groupBy("shard").cogroup(seated.groupBy("shard")).applyInArrow(answer, "block int, gram long, chance double")
+
+
 def tokens(text: str | None) -> list[bytes]:
     """Words in lower case (A-Z), then the end token, which is the empty word."""
     return [*(text or "").encode().lower().split(), b""]
@@ -185,49 +261,36 @@ def score(docs: DataFrame, training: str, sweeps: int = 3, seed: int = 1) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    checkpoint_root(spark)
     folder = work_dir(spark, "words")
     count_words(docs.where(training)).selectExpr("word", "n", "1L as tables", "0L as kept", "0D as spelt").write.parquet(f"{folder}/0")
     table = spark.read.parquet(f"{folder}/0")
     size = table.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total, types = size[0] or 0, size[1]
     discount = min(0.95, max(0.1, size[2] / max(1, size[2] + 2 * size[3])))
-    opened, model, shares = types, None, []
+    opened, seated, below, shares = types, None, None, []
     burn_in = min(1, sweeps - 1)
+    shards, parts = 1 + types // SHARD_WORDS, 1 + types // BLOCK_WORDS
     for sweep in range(1, sweeps + 1):
-
-        def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                grams, starts = spelled(batch["word"].to_pylist())
-                weight = np.repeat(batch["tables"].to_numpy(), np.diff(starts, append=len(grams)))
-                found, inverse = np.unique(grams, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(inverse, weight).astype(np.int64))], ["gram", "n"])
-
-        grams = table.select("word", "tables").mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-        least = (grams.agg(F.sum("n")).first()[0] or 0) / MOST_GRAMS
-        short = grams.where(F.col("n") < least).groupBy(F.col("gram").bitwiseAND(0xFFFFFF).alias("gram")).agg(F.sum("n").alias("n"))
-        customers = {
-            length: (rows["gram"].to_numpy(), rows["n"].to_numpy())
-            for length, rows in ((ORDER, grams.where(F.col("n") >= least).toArrow()), (3, short.toArrow()))
-        }
-        if not total:
-            customers = {1: (np.array([32]), np.array([1]))}
-        model = seat_bytes(customers, model, np.random.default_rng([seed, sweep]))
+        grams = table.select("word", "tables").mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        seated, below = seat_grams(grams.select(shard_of("gram", shards), "gram", "n"), seated, below, [seed, sweep], f"{folder}/seated-{sweep}")
         weight = CONCENTRATION + discount * opened
 
-        def reseat(batches: Iterator[pa.RecordBatch], model=model, weight=weight, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words = batch["word"].to_pylist()
-                rng = np.random.default_rng([seed, sweep, *(words[0][:8] if words else b"")])
-                spelt = model.probability(words)
-                tables = seat(batch["n"].to_numpy(), weight * spelt, discount, rng)
-                kept, chance = batch["kept"].to_numpy(), batch["spelt"].to_numpy()
-                if sweep > burn_in:
-                    kept, chance = kept + tables, chance + spelt
-                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(tables), pa.array(kept), pa.array(chance)], batch.schema.names)
-
-        table.mapInArrow(reseat, table.schema).write.parquet(f"{folder}/{sweep}")
-        table = spark.read.parquet(f"{folder}/{sweep}")
+        def reseat(words: pa.Table, chances: pa.Table) -> pa.Table:
+            words, chances = words.sort_by("word"), chances.sort_by("gram")
+            grams, starts = spelled(words["word"].to_pylist())
+            each = np.log(chances["chance"].to_numpy())[np.searchsorted(chances["gram"].to_numpy(), grams)]
+            spelt = np.exp(np.add.reduceat(each, starts))
+            rng = np.random.default_rng([seed, sweep, words["block"][0].as_py()])
+            tables = seat(words["n"].to_numpy(), weight * spelt, discount, rng)
+            kept, chance = words["kept"].to_numpy(), words["spelt"].to_numpy()
+            if sweep > burn_in:
+                kept, chance = kept + tables, chance + spelt
+            return pa.table({"word": words["word"], "n": words["n"], "tables": tables, "kept": kept, "spelt": chance})
+
+        words = table.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int")).repartition(max(parts, 2), "block")
+        chances = gram_chances(words.select("block", "word"), seated, below, shards)
+        words.groupBy("block").cogroup(chances.groupBy("block")).applyInArrow(reseat, "word binary, n long, tables long, kept long, spelt double").write.parquet(f"{folder}/{sweep}")
+        table = spark.read.schema(table.schema).parquet(f"{folder}/{sweep}")
         opened = table.agg(F.sum("tables")).first()[0] or 0
         if sweep > burn_in:
             shares.append((CONCENTRATION + discount * opened) / (CONCENTRATION + total))

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from encore.llm import language_model, neighbours, quality, toxicity
+from encore.sources.workspace import work_dir
 from tests.llm.rows import LOWER, WORD, documents, odd_texts, prose
 
 
@@ -87,6 +88,23 @@ def test_language_model_without_training_texts(spark):
     assert language_model.score(documents(spark, []), "true").count() == 0
 
 
+def test_rare_grams_keep_their_whole_context(spark):
+    draw = np.random.default_rng(4)
+    grams = np.unique(draw.integers(0, 26, (3000, 6)) @ (1 << np.arange(0, 48, 8)) + int.from_bytes(b"a" * 6))
+    counts = np.where(np.arange(len(grams)) == 0, 1 << 23, 1)  # one gram so common that all others are below one in 2**21
+    rows = spark.createDataFrame(list(zip(grams.tolist(), counts.tolist(), strict=True)), "gram long, n long")
+    before = below = None
+    for sweep in (1, 2):
+        customers = rows.select(language_model.shard_of("gram", 5), "gram", "n")
+        before, below = language_model.seat_grams(customers, before, below, [1, sweep], f"{work_dir(spark, 'grams')}/{sweep}")
+        assert {(r["gram"], r["n"]) for r in before.where("length = 6").collect()} == set(zip(grams.tolist(), counts.tolist(), strict=True))
+        # every context's chances, over all bytes that can follow, add up to one
+        stored = before.toArrow()
+        whole = language_model.predictions(language_model.shard_seating(stored.group_by(["length", "gram"]).aggregate([("n", "sum"), ("tables", "sum")]).rename_columns(["length", "gram", "n", "tables"])), below)
+        after = (grams[:50, None] >> 8 << 8 | np.arange(256)).ravel()
+        assert np.allclose(whole.predict(after, 6).reshape(50, 256).sum(1), 1)
+
+
 def test_neighbours_find_what_brute_force_finds(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
