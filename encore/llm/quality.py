@@ -95,20 +95,20 @@ def raw_score(model: QualityModel, hashes: np.ndarray, text: bytes) -> float:
     return float(score)
 
 
-def fit(samples: list[tuple[int, bytes, int]]) -> QualityModel:
-    """Learn from four fifths of (id, text, label) and calibrate on the rest."""
+def fit(samples: list[tuple[int, bytes, int]], correction: float = 0.0) -> QualityModel:
+    """Learn from four fifths of (id, text, label) and calibrate on the rest; ``correction`` is added to the log odds."""
     learn = [s for s in samples if fold(s[0], 5)]
     check = [s for s in samples if not fold(s[0], 5)] or learn
     weights, bias = fit_sparse([sparse_row(t) for _, t, _ in learn], np.array([y for *_, y in learn], float), 2 << BITS)
     plain = QualityModel(weights, bias, 1.0, 0.0)
     scores = np.array([raw_score(plain, word_hashes(t.split()), t) for _, t, _ in check])
     slope, shift = fit_dense(scores.reshape(-1, 1), np.array([y for *_, y in check], float), ridge=1e-3)
-    return QualityModel(weights, bias, float(slope), float(shift))
+    return QualityModel(weights, bias, float(slope), float(shift) + correction)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> QualityModel:
     """Fit on at most ``per_class`` documents of good and as many of bad labelled quality."""
-    return fit(labelled_texts(docs, labels, "quality", per_class))
+    return fit(*labelled_texts(docs, labels, "quality", per_class))
 
 
 def quality(model: QualityModel, text: Column, threshold: float = 0.5) -> Column:

@@ -103,8 +103,8 @@ class Windows:
         return np.concatenate([10 * counts / n, counts / math.sqrt(n), np.log1p(counts), [math.log1p(n)]])
 
 
-def fit(samples: list[tuple[int, bytes, int]], size: int = 1_500) -> ToxicityModel:
-    """``samples``: (id, text, label). ``size``: bytes of toxic word beginnings to keep."""
+def fit(samples: list[tuple[int, bytes, int]], correction: float = 0.0, size: int = 1_500) -> ToxicityModel:
+    """``samples``: (id, text, label). ``correction`` is added to the log odds. ``size``: bytes of toxic word beginnings to keep."""
     rows = [Counter(), Counter()]
     n = [0, 0]
     for _, text, label in samples:
@@ -118,12 +118,13 @@ def fit(samples: list[tuple[int, bytes, int]], size: int = 1_500) -> ToxicityMod
     x = np.array([windows.features(t) for _, t, _ in samples]) if samples else np.zeros((0, 2 * 12 + 13))
     mean, spread = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
     weights = fit_dense((x - mean) / spread, np.array([label for *_, label in samples], float))
+    weights[-1] += correction
     return ToxicityModel(*contents, mean, spread, weights)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, skip_fold: tuple[int, int] | None = None) -> ToxicityModel:
     """Fit on at most ``per_class`` documents labelled toxic and as many labelled not toxic."""
-    return fit(labelled_texts(docs, labels, "toxic", per_class, skip_fold))
+    return fit(*labelled_texts(docs, labels, "toxic", per_class, skip_fold))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:

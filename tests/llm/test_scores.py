@@ -46,6 +46,16 @@ def test_models_without_labelled_rows_still_score(spark):
     assert all(0 <= value <= 1 for row in scores.collect() for value in row)
 
 
+def test_probabilities_follow_the_shares_of_all_labels(spark):
+    texts = documents(spark, [(k, prose(40, 7)) for k in range(1000)])
+    labels = texts.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic", "int(doc_id % 10 > 0) as quality")
+    for per_class in (100, 2000):
+        toxic = toxicity.toxicity(toxicity.train(texts, labels, per_class), F.col("text"))
+        good = quality.quality(quality.train(texts, labels, per_class), F.col("text"))["quality"]
+        found = texts.limit(1).select(toxic, good).first()
+        assert abs(found[0] - 0.1) < 0.03 and abs(found[1] - 0.9) < 0.06
+
+
 def test_quality_counts_match_brute_force_and_verdicts_learn(spark):
     docs, labels = labelled(spark, ["clickhere###", "$$$win"], "quality", 0)
     model = quality.train(docs.where("doc_id < 300"), labels)
