@@ -133,10 +133,13 @@ def covered_before(pieces: pa.Table, window: int) -> tuple[np.ndarray, np.ndarra
     earliest = np.minimum.reduceat(place[held][index.order], edges)
 
     at = np.flatnonzero(asking[owner] & (offset < (sizes - window)[owner]))
+    size = len(index.before) - 1
+    foreign = np.append(0, (text >= size).cumsum())  # words numbered after all of the index's can't be found there
+    at = at[foreign[at + window] == foreign[at]]
     enough = indexed[owner[at]].astype(np.int64)  # a piece of the index finds itself at least
     low, high = np.zeros(len(at), np.int64), np.full(len(at), int(held.sum()))
     for step in reversed(range(window)):
-        low, high = index.extend(np.minimum(text[at + step], len(index.before) - 2), low, high)
+        low, high = index.extend(text[at + step], low, high)
         more = high - low > enough
         at, low, high, enough = at[more], low[more], high[more], enough[more]
     late = at[earliest[index.group[low]] < place[at]]

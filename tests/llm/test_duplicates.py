@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from encore.llm import repeats
 from encore.llm.components import components
 from encore.llm.hot_keys import look_up
 from encore.llm.repeats import remove_repeats
@@ -95,6 +97,22 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert {r[0]: tuple(r[1:]) for r in found} == without_repeats(texts, window)
 
 
+def test_passages_of_a_crowd_with_a_changing_word(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 5)
+    monkeypatch.setattr(repeats, "SHARD_PIECES", 3)
+    same = " ".join(f"s{k}" for k in range(12))
+    texts = [(k, f"{same} own{k} {same} end{k % 7}") for k in range(60)]
+    want = without_repeats(texts, 14)
+    found = remove_repeats(documents(spark, texts), 14).select("doc_id", "repeats.*").collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == want
+
+
+def test_words_that_the_index_lacks_are_not_found():
+    rows = {"doc_id": [1, 2, 3], "start": [0, 0, 0], "words": [b"a b c", b"a b d", b"a b c"], "indexed": [True, False, False], "asking": [False, True, True]}
+    found = repeats.covered_before(pa.table(rows), 3)
+    assert [x.tolist() for x in found] == [[3], [0]]
+
+
 def test_rows_without_an_id_lose_no_words(spark):
     shared = prose(60, 2)
     docs = documents(spark, [(None, shared), (None, shared), (3, shared)])
