@@ -1,7 +1,8 @@
 """Main text of web pages by tree scoring.
 
 Elements that never hold an article's text (menus, forms, adverts, comments and
-so on) leave the tree first. Each paragraph then gives points for its length and
+so on) leave the tree first, unless an element that only its name gives away
+holds most of the page's text. Each paragraph then gives points for its length and
 its commas to its ancestors, fewer the further up, discounted by the share of
 its text that is links. The container with most points is kept, with those of
 its siblings that read like text too.
@@ -27,6 +28,12 @@ DROPPED = frozenset(
     "template textarea title".split()
 )
 KEPT = frozenset("html body main article".split())
+# Names that tell what an element has, lacks or does, not what it is: with-sidebar, no-sidebar, share-enabled.
+TRAIT = re.compile(
+    r"(?<![^\s_-])(?:with|without|no|not|non|has|have|hide|show)[_-]\S*|(?<!\S)\S*[_-](?:enabled|disabled)(?!\S)",
+    re.I,
+)
+MOST = 0.75
 # Words in class, id or role that mark what isn't the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
@@ -38,13 +45,13 @@ CLOSED_BY_SELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("tabl
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "points", "links", "chars")
+    __slots__ = ("tag", "parent", "items", "dropped", "points", "links", "chars", "plain")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.items: list[Node | str] = []
         self.points = 0.0
-        self.links = self.chars = 0
+        self.links = self.chars = self.plain = 0
 
 
 class Tree(HTMLParser):
@@ -53,8 +60,20 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.nodes = [self.root]
+        self.named: list[Node] = []
         self.feed(html)
         self.close()
+        if self.named:
+            self.drop_named()
+
+    def drop_named(self) -> None:
+        """Drop what its name marks as not the article, but for elements with most of the page's text outside links."""
+        for node in reversed(self.nodes):
+            if node.parent is not None and node.tag != "a":
+                node.parent.plain += node.plain
+        for node in self.named:
+            node.dropped = node.plain <= MOST * self.root.plain
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -64,11 +83,17 @@ class Tree(HTMLParser):
         if tag in CLOSED_BY_SELF:
             self.close_up_to(tag, CLOSED_BY_SELF[tag])
         dropped = self.at.dropped or tag in DROPPED
+        aside = False
         if not dropped and attrs and tag not in KEPT:
             named = dict(attrs)
-            dropped = "hidden" in named or any(ASIDE.search(named.get(k) or "") for k in ("class", "id", "role"))
+            dropped = "hidden" in named
+            names = [named.get(k) or "" for k in ("class", "id", "role")]
+            aside = not dropped and any(ASIDE.search(name) and ASIDE.search(TRAIT.sub("", name)) for name in names)
         node = Node(tag, self.at, dropped)
         self.at.items.append(node)
+        self.nodes.append(node)
+        if aside:
+            self.named.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -92,6 +117,7 @@ class Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:
             self.at.items.append(data)
+            self.at.plain += len(data.strip())
 
 
 def walk(top: Node) -> Iterator[tuple[Node | str, Node, bool]]:

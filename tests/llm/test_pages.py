@@ -25,6 +25,13 @@ def test_article_without_its_surroundings(page):
     assert main_text(page) == "\n".join(TEXT)
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "site no-sidebar", "post share-enabled", "has_comments", "widget"])
+def test_wrappers_named_after_what_they_hold(name):
+    comments = "<div class='comments'><p>Reader, says, much, too</p></div>"
+    page = f"<body><div class='{name}'><div class='main-nav'><p>Home, news</p></div><div>{BODY}</div></div>{comments}</body>"
+    assert main_text(page) == "\n".join(TEXT)
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + "<p>deep, text</p>"
     pages = [None, "", "   ", "<", "<p", "</div></p>", "plain text", "<p>&#0;&#xD800;x</p>", deep, "<p>" + "long, " * 50_000 + "</p>"]
