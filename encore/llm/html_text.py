@@ -5,7 +5,8 @@ so on) leave the tree first, unless an element that only its name gives away
 holds most of the page's text. Each paragraph then gives points for its length and
 its commas to its ancestors, fewer the further up, discounted by the share of
 its text that is links. The container with most points is kept, with those of
-its siblings that read like text too.
+its siblings that read like text too. Where an article lies in several
+containers, the element that holds them all is kept in the same way.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ DROPPED = frozenset(
     "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
+PARAGRAPHS = frozenset("p pre li td h1 h2 h3 h4 h5 h6 blockquote".split())
 KEPT = frozenset("html body main article".split())
 # Names that tell what an element has, lacks or does, not what it is: with-sidebar, no-sidebar, share-enabled.
 TRAIT = re.compile(
@@ -34,6 +36,7 @@ TRAIT = re.compile(
     re.I,
 )
 MOST = 0.75
+GOOD_PART = 0.25
 # Words in class, id or role that mark what isn't the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
@@ -45,13 +48,13 @@ CLOSED_BY_SELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("tabl
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "points", "links", "chars", "plain")
+    __slots__ = ("tag", "parent", "items", "dropped", "points", "links", "chars", "plain", "own", "chars_below", "links_below")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.items: list[Node | str] = []
-        self.points = 0.0
-        self.links = self.chars = self.plain = 0
+        self.points = self.own = 0.0
+        self.links = self.chars = self.plain = self.chars_below = self.links_below = 0
 
 
 class Tree(HTMLParser):
@@ -157,8 +160,8 @@ def blocks(top: Node) -> list[str]:
     return out
 
 
-def score(root: Node) -> Node:
-    """Give every container its points and return the best one."""
+def score(root: Node) -> tuple[Node, list[Node]]:
+    """Give every container its points; return the best one and all that hold text of their own."""
     nodes = [root]
     for item, holder, leaving in walk(root):
         if isinstance(item, str):
@@ -175,44 +178,75 @@ def score(root: Node) -> Node:
         elif not leaving and not item.dropped:
             nodes.append(item)
     given = [(node, (1 + node.points) * (1 - node.links / node.chars)) for node in nodes if node.chars]
-    for node in nodes:
+    for node in reversed(nodes):
         node.points = 0.0
+        node.chars_below += node.chars
+        node.links_below += node.links
+        if node.parent is not None:
+            node.parent.chars_below += node.chars_below
+            node.parent.links_below += node.links_below
     for node, points in given:
         # text that stands in a container without a paragraph counts for that container
-        above, share = (node.parent if node.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote") else node), 1.0
+        above, share = (node.parent if node.tag in PARAGRAPHS else node), 1.0
+        if above is not None:
+            above.own += points
         while above is not None:
             above.points += points * share
             above, share = above.parent, share / 2
-    return max(nodes, key=lambda node: node.points)
-
-
-def link_share(node: Node) -> tuple[int, float]:
-    """Characters below a node, and which share of them is links."""
-    chars = links = 0
-    for item, _, leaving in walk(node):
-        if isinstance(item, Node) and not leaving:
-            chars, links = chars + item.chars, links + item.links
-    chars, links = chars + node.chars, links + node.links
-    return chars, links / max(1, chars)
+    return max(nodes, key=lambda node: node.points), [node for node in nodes if node.own]
+
+
+def holder_of_all(best: Node, containers: list[Node]) -> Node:
+    """The element whose children make up the article: the best container's parent, or one further up.
+
+    It is the highest one that adds text with a good part of the best one's
+    points, but none above an article or main element.
+    """
+    path = [best]
+    while path[-1].parent is not None and (len(path) == 1 or path[-1].tag not in ("article", "main")):
+        path.append(path[-1].parent)
+    met = {id(node): k for k, node in enumerate(path)}
+    added = [0.0] * len(path) + [0.0]  # the last is for text outside the path
+    for node in containers:
+        passed, at = [], node
+        while at is not None and id(at) not in met:
+            passed.append(id(at))
+            at = at.parent
+        level = len(path) if at is None else met[id(at)]
+        met.update(dict.fromkeys(passed, level))
+        added[level] += node.own
+    return path[max(k for k in range(1, len(path)) if k == 1 or added[k] >= GOOD_PART * added[0])]
+
+
+def drop_links(holder: Node, best: Node) -> None:
+    """Drop what is mostly links from the holder and from the elements between it and its containers."""
+    above_best = set()
+    node = best
+    while node is not holder:
+        above_best.add(id(node))
+        node = node.parent
+    open_nodes = [holder]
+    while open_nodes:
+        for item in open_nodes.pop().items:
+            if isinstance(item, Node) and not item.dropped and item.tag not in INLINE:
+                if item.links_below >= 0.3 * max(1, item.chars_below) and id(item) not in above_best:
+                    item.dropped = True
+                elif not item.own and item.tag not in PARAGRAPHS:
+                    open_nodes.append(item)
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty where there is none."""
     root = Tree(html).root
-    best = score(root)
+    best, containers = score(root)
     if not best.points:
         return ""
     if best.parent is None:
         return "\n".join(blocks(best))
-    out: list[str] = []
-    for item in best.parent.items:
-        if item is best:
-            out += blocks(item)
-        elif isinstance(item, Node) and not item.dropped:
-            chars, linked = link_share(item)
-            if chars and linked < 0.3:
-                out += blocks(item)
-    return "\n".join(out)
+    holder = holder_of_all(best, containers)
+    drop_links(holder, best)
+    kept = [item for item in holder.items if isinstance(item, Node) and not item.dropped and (item is best or item.chars_below)]
+    return "\n".join(line for item in kept for line in blocks(item))
 
 
 def extract(html: Column) -> Column:

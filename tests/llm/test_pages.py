@@ -32,6 +32,14 @@ def test_wrappers_named_after_what_they_hold(name):
     assert main_text(page) == "\n".join(TEXT)
 
 
+@pytest.mark.parametrize("sections", [2, 3, 7])
+def test_articles_in_nested_sections(sections):
+    parts = "".join(f"<div><div>{BODY}</div><div><a href=/>More, more, more</a></div></div>" for _ in range(sections))
+    page = f"<body><article>{parts}</article></body>"
+    assert main_text(page) == "\n".join(TEXT * sections)
+    assert main_text(f"<body><section>{parts}</section></body>") == "\n".join(TEXT * sections)
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + "<p>deep, text</p>"
     pages = [None, "", "   ", "<", "<p", "</div></p>", "plain text", "<p>&#0;&#xD800;x</p>", deep, "<p>" + "long, " * 50_000 + "</p>"]
