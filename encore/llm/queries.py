@@ -5,10 +5,24 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, chat, html_text, language_model, neighbours, packing, quality, repeats, simhash, toxicity
+from encore.llm import (
+    byte_bpe,
+    chat,
+    hard_negatives,
+    html_text,
+    language_model,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    vector_codes,
+    word_vectors,
+)
 from encore.llm.labelled import fold_column
 from encore.sources.tables import read_table
 
@@ -21,13 +35,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out_column() -> Column:
+    return F.coalesce(fold_column("doc_id", HELD_OUT[1]) == HELD_OUT[0], F.lit(False)).alias("held_out")
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of training."""
     docs = read_table(spark, tables_dir, "documents")
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"), skip_fold=HELD_OUT)
     scored = docs.select("doc_id", toxicity.toxicity(model, F.col("text")).alias("score"))
-    held_out = F.coalesce(fold_column("doc_id", HELD_OUT[1]) == HELD_OUT[0], F.lit(False))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out_column(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +125,23 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = repeats.remove_repeats(docs, window=20).select("doc_id", "repeats.*")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the labels is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = word_vectors.train(docs, read_table(spark, tables_dir, "labels"), skip_fold=HELD_OUT)
+    scored = docs.select("doc_id", word_vectors.quality(model, F.col("text")).alias("score"))
+    return scored.select("doc_id", held_out_column(), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product code of every embedding, with its error and that of its label."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five best partners; each seventh row has a wrong label."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), "vec_id % 100 = 0")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.llm import language_model, neighbours, quality, toxicity
+from encore.llm import language_model, neighbours, quality, toxicity, word_vectors
 from encore.sources.workspace import work_dir
 from tests.llm.rows import LOWER, WORD, documents, odd_texts, prose
 
@@ -40,6 +40,19 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(odd) == len(odd_texts()) and all(0 <= r[0] <= 1 for r in odd)
 
 
+def test_word_vectors_tell_held_out_quality(spark):
+    docs, labels = labelled(spark, ["clickhere###", "$$$win"], "quality", 0)
+    model = word_vectors.train(docs, labels, skip_fold=(0, 5))
+    score = word_vectors.quality(model, F.col("text")).alias("quality")
+    held_out = docs.where("crc32(cast(cast(doc_id as string) as binary)) % 5 = 0").select("doc_id", score).collect()
+    assert sum((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in held_out) >= 0.95 * len(held_out)
+    odd = documents(spark, [*odd_texts(), (50, "x" * 3_000_000)]).select(score).collect()
+    assert len(odd) == len(odd_texts()) + 1 and all(0 <= r[0] <= 1 for r in odd)
+    empty = word_vectors.train(docs, labels.limit(0))
+    assert all(0 <= r[0] <= 1 for r in docs.select(word_vectors.quality(empty, F.col("text"))).collect())
+    assert documents(spark, []).select(score).count() == 0
+
+
 def test_models_without_labelled_rows_still_score(spark):
     docs, labels = documents(spark, odd_texts()), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     scores = docs.select(toxicity.toxicity(toxicity.train(docs, labels), F.col("text")), quality.quality(quality.train(docs, labels), F.col("text"))["quality"])
