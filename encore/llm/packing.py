@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class Words:
             yield b"".join(map(self.memo.__getitem__, words))
 
 
+@lru_cache(1)
+def words_of(tokenizer_json: str) -> Words:
+    """One for each worker process, so that later tasks know the words of earlier ones."""
+    return Words(Tokenizer.from_str(tokenizer_json))
+
+
 def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
     """Cuts each whole text's token ids, with the end id 1 behind them, into pieces of ``capacity``.
 
@@ -71,7 +78,7 @@ def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        words = Words(Tokenizer.from_str(tokenizer_json))
+        words = words_of(tokenizer_json)
         step = 4 * capacity
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for texts in batches:
