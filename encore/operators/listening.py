@@ -100,6 +100,31 @@ def training_set(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     return named_ratings(ratings, dictionary).select("user_id", "artist_id", "rating", "artist_name", "artist_num")
 
 
+def play_tallies(plays: DataFrame) -> DataFrame:
+    """(user_id, artist_id, artist_name, plays): the least from which all listening tables follow."""
+    return plays.groupBy("user_id", "artist_id", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def add_tallies(stored: DataFrame, more: DataFrame) -> DataFrame:
+    keys = ["user_id", "artist_id", "artist_name"]
+    return stored.select(*keys, "plays").unionByName(more).groupBy(keys).agg(F.sum("plays").alias("plays"))
+
+
+def listening_tables(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The six derived listening tables by name. ``tallies`` is read for each, so pass a stored table."""
+    counts = tallies.groupBy("user_id", "artist_id").agg(F.sum("plays").alias("plays"))
+    dictionary = artist_dictionary(tallies)
+    ratings = share_ratings(counts)
+    return {
+        "play_counts": counts,
+        "artist_dictionary": dictionary,
+        "share_ratings": ratings,
+        "training_set": training_set(ratings, dictionary),
+        "artists_per_user": artists_per_user(counts),
+        "plays_per_user": tallies.groupBy("user_id").agg(F.sum("plays").alias("plays")),
+    }
+
+
 def add_day_counts(stored_counts: DataFrame | None, day_plays: DataFrame) -> DataFrame:
     """Stored (user_id, artist_id, plays) plus one more day's plays.
 

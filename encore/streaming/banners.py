@@ -6,7 +6,8 @@ first play, and the last position counted in each partition of the topic. Each
 micro-batch hands a listener's new plays to one pandas call. A play at or below
 the stored position of its own partition is a repeat and skipped, so a
 redelivered record never counts twice even across batches, and partitions may
-run ahead of each other. Batch sizes are bounded by the source's per-trigger
+run ahead of each other. That takes a topic whose partitions are read in order,
+as Kafka's are and those of folders filled by ``topics.append_in_order``. Batch sizes are bounded by the source's per-trigger
 limit, which also bounds what one hot listener brings to one task.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.operators.parsing import play_fields
-from encore.operators.targeting import assign_as_of, check_every
+from encore.operators.targeting import UNKNOWN, assign_as_of, check_every
 from encore.functions.times import utc_date
 
 POSITIONS = "partitions ARRAY<INT>, positions ARRAY<LONG>"
@@ -123,12 +124,20 @@ def banner_impressions_stream(records: DataFrame, history: DataFrame, catalog: D
     them, so pass stored tables, not their computation. key is the listener id in plain decimal and
     value the banner text.
     """
-    plays = typed_records(records)
-    assigned = assign_as_of(plays, history, catalog).select("user_id", "partition", "seq", "status", "banner")
-    impressions = assigned.groupBy("user_id").applyInPandasWithState(
+    return impressions(assign_as_of(typed_records(records), history, catalog), every)
+
+
+def store_impressions_stream(records: DataFrame, assigned: DataFrame, every: int = 4) -> DataFrame:
+    """As :func:`banner_impressions_stream`, with one stored (user_id, status, banner) row for each listener with a profile."""
+    plays = typed_records(records).join(assigned.select("user_id", "status", "banner"), "user_id", "left")
+    return impressions(plays.withColumn("status", F.coalesce("status", F.lit(UNKNOWN))), every)
+
+
+def impressions(plays: DataFrame, every: int) -> DataFrame:
+    shown = plays.select("user_id", "partition", "seq", "status", "banner").groupBy("user_id").applyInPandasWithState(
         banner_step(every), IMPRESSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return impressions.withColumn("key", F.col("user_id").cast("string")).withColumn("value", F.col("banner"))
+    return shown.withColumn("key", F.col("user_id").cast("string")).withColumn("value", F.col("banner"))
 
 
 def plays_per_user_stream(records: DataFrame) -> DataFrame:

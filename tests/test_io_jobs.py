@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+
+import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from encore.plans import catalog, exchange, listening, models, stores, targeting
 from encore.operators.model import train_model
 from encore.sources.catalog import ensure_tables
+from encore.operators.parsing import arrived
 from encore.sources.models import load_model
+from encore.sources.tables import read_table
 from encore.sources.workspace import work_dir
 from tests.conftest import duck_frame
 from tests.frames import assert_same
@@ -110,3 +116,45 @@ def test_approx_artist_counts_stay_within_bounds(spark, sf_dir):
     errors = sorted(abs(approx[u] - n) / n for u, n in exact.items())
     assert errors[-1] <= 0.15
     assert errors[int(0.95 * (len(errors) - 1))] <= 0.05
+
+
+def test_landing_a_date_again_adds_only_what_is_new(spark, small_dir):
+    lines = read_table(spark, small_dir, "play_lines")
+    low, high = lines.selectExpr("min(seq)", "max(seq)").first()
+    noon = work_dir(spark, "noon")
+    for limit in ((low + high) // 2, high):
+        lines.where(F.col("seq") <= limit).write.mode("overwrite").parquet(f"{noon}/{limit}/play_lines.parquet")
+    root = work_dir(spark, "landed-twice")
+    for limit in ((low + high) // 2, high, high):
+        table = catalog.build_play_table(spark, f"{noon}/{limit}", database="encore_landed_twice", root=root)
+    assert_same(table.toPandas(), duck_frame(listening.PARSE_PLAYS_SQL, small_dir))
+    assert spark.table("encore_landed_twice.play_records").count() == lines.count()
+
+
+def test_daily_update_equals_a_rebuild_after_each_date(spark, small_dir):
+    lines = read_table(spark, small_dir, "play_lines")
+    days = sorted(r[0] for r in lines.selectExpr("cast(arrived_at as date)").distinct().collect())[:3]
+    daily, rebuilt = (work_dir(spark, name) for name in ("daily", "rebuilt"))
+    for k, day in enumerate(days):
+        some = arrived(lines, None, day)
+        # the last date first comes without its later plays
+        for records in ([some.where("seq % 2 = 0"), some, some] if k == 2 else [arrived(lines, day, day)]):
+            row = catalog.update_listening_tables(spark, records, day, "encore_daily_test", daily)
+        some.write.mode("overwrite").parquet(f"{rebuilt}/{day}/play_lines.parquet")
+        sizes = dict(catalog.rebuild_listening_tables(spark, f"{rebuilt}/{day}", "encore_rebuilt_test", f"{rebuilt}/{day}/db").collect())
+        assert row[3:] == tuple(sizes[t] for t in ("share_ratings", "artist_dictionary", "training_set", "plays_per_user"))
+        for name in sizes:
+            assert_same(*(spark.table(f"{db}.{name}").toPandas() for db in ("encore_daily_test", "encore_rebuilt_test")))
+    with pytest.raises(ValueError):
+        catalog.update_listening_tables(spark, lines, days[0], "encore_daily_test", daily)
+
+
+def test_daily_sizes_match_sql(spark, small_dir):
+    few = work_dir(spark, "few-days")
+    arrived(read_table(spark, small_dir, "play_lines"), None, datetime.date(2026, 3, 5)).coalesce(1).write.parquet(f"{few}/play_lines.parquet")
+    with duckdb.connect() as con:
+        con.execute("SET TimeZone='UTC'")
+        con.execute(f"CREATE VIEW play_lines AS SELECT * FROM read_parquet('{few.removeprefix('file:')}/play_lines.parquet/*.parquet')")
+        want = con.execute(catalog.DAILY_LISTENING_UPDATE_SQL).fetchdf()
+    assert len(want) > 2
+    assert_same(catalog.daily_listening_update(spark, few).toPandas(), want)
