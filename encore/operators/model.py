@@ -9,15 +9,18 @@ factor vectors, summed in double and returned as FLOAT.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.numbering import dense_number
+from encore.sources.workspace import checkpoint_root
 
 # Listeners or artists per scoring block. A task scores a block pair in tiles
 # of TILE listeners and keeps only each listener's best k.
@@ -64,11 +67,11 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, artist_factors: DataF
     )
 
 
-def _top_k_block(k: int):
+def _top_k_block(k: int, rounded: Callable[[np.ndarray], np.ndarray] | None = None):
     def score_block(users: pd.DataFrame, artists: pd.DataFrame) -> pd.DataFrame:
         if users.empty or artists.empty:
             return pd.DataFrame({"user_id": [], "artist_num": [], "score": []}).astype(
-                {"user_id": "int64", "artist_num": "int32", "score": "float32"}
+                {"user_id": "int64", "artist_num": "int32", "score": "float32" if rounded is None else "float64"}
             )
         artists = artists.sort_values("artist_num", kind="stable")
         uf = np.vstack(users["features"].to_numpy()).astype(np.float64)
@@ -76,7 +79,8 @@ def _top_k_block(k: int):
         take = min(k, len(af))
         tiles = []
         for start in range(0, len(uf), TILE):
-            scores = (uf[start : start + TILE] @ af.T).astype(np.float32)
+            products = uf[start : start + TILE] @ af.T
+            scores = products.astype(np.float32) if rounded is None else rounded(products)
             least = np.partition(scores, len(af) - take, axis=1)[:, len(af) - take]
             rows, cols = np.nonzero(scores >= least[:, None])
             # Among equal scores the smaller artist number comes first, and stays.
@@ -98,7 +102,12 @@ def _top_k_block(k: int):
 
 
 def top_k(
-    user_factors: DataFrame, artist_factors: DataFrame, k: int, block: int = BLOCK, listeners: int | None = None
+    user_factors: DataFrame,
+    artist_factors: DataFrame,
+    k: int,
+    block: int = BLOCK,
+    listeners: int | None = None,
+    rounded: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """(user_id, rank, artist_num, score): each listener's k best artists.
 
@@ -109,7 +118,9 @@ def top_k(
     listener and artist block leave the task, so all pairs are never
     materialised or shuffled. A final window per listener ranks at most
     k x (number of artist blocks) rows. ``listeners`` is an upper bound of their
-    number, where it is known without computing ``user_factors``.
+    number, where it is known without computing ``user_factors``. ``rounded``
+    turns products in double precision into the scores that are compared and
+    returned: single precision by default, else DOUBLE.
     """
     n_users = user_factors.count() if listeners is None else listeners
     n_artists = artist_factors.count()
@@ -117,7 +128,7 @@ def top_k(
         [
             T.StructField("user_id", T.LongType()),
             T.StructField("artist_num", T.IntegerType()),
-            T.StructField("score", T.FloatType()),
+            T.StructField("score", T.FloatType() if rounded is None else T.DoubleType()),
         ]
     )
     if n_users == 0 or n_artists == 0:
@@ -140,13 +151,64 @@ def top_k(
     best_per_block = (
         users.groupBy("_ub", "_ab")
         .cogroup(artists.groupBy("_ub", "_ab"))
-        .applyInPandas(_top_k_block(k), schema)
+        .applyInPandas(_top_k_block(k, rounded), schema)
     )
     rank = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("artist_num").asc())
     ranked = best_per_block.withColumn("rank", F.row_number().over(rank))
     return ranked.where(F.col("rank") <= k).select("user_id", F.col("rank").cast("int"), "artist_num", "score")
 
 
+def fold_in(rated: DataFrame, rank: int, reg: float = 0.001) -> DataFrame:
+    """(user_id, known_artists, features): a vector for each listener by regularised least squares.
+
+    ``rated`` has user_id, rating and the ``features`` of the rated artist. The
+    vector x minimises the sum of (rating - x.y)^2 over the listener's n rows plus
+    reg * n * |x|^2, as in the fit of the whole model. Spark sums the outer
+    products of the features, so a listener's rows are combined where they lie and
+    only rank^2 / 2 sums per listener are exchanged.
+    """
+    y = [F.get("features", i).cast("double") for i in range(rank)]
+    outer = F.array(*[F.sum(y[i] * y[j]) for i in range(rank) for j in range(i + 1)])
+    toward = F.array(*[F.sum(F.col("rating") * v) for v in y])
+    sums = rated.groupBy("user_id").agg(F.count("*").alias("known_artists"), outer.alias("outer"), toward.alias("toward"))
+    low = np.tril_indices(rank)
+
+    def solve(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for products, targets, n in batches:
+            a = np.zeros((len(n), rank, rank))
+            a[:, low[0], low[1]] = products.flatten().to_numpy().reshape(len(n), -1)
+            a += np.tril(a, -1).transpose(0, 2, 1)
+            a += reg * n.to_numpy()[:, None, None] * np.eye(rank)
+            x = np.linalg.solve(a, targets.flatten().to_numpy().reshape(len(n), rank, 1))
+            yield pa.ListArray.from_arrays(np.arange(0, x.size + 1, rank, dtype=np.int32), x.ravel())
+
+    return sums.select("user_id", "known_artists", F.arrow_udf(solve, "array<double>")("outer", "toward", "known_artists").alias("features"))
+
+
+def similar_artists(artist_factors: DataFrame, k: int = 10, decimals: int = 6) -> DataFrame:
+    """(artist_num, rank, similar_num, similarity): each artist's ``k`` others with the largest cosine.
+
+    Cosines are compared as rounded to ``decimals``, ties to the smaller number.
+    Artists whose features are all zero take no part.
+    """
+    norm = F.sqrt(dot(F.col("features"), F.col("features")))
+    unit = F.transform("features", lambda x: x.cast("double") / F.col("norm"))
+    units = artist_factors.withColumn("norm", norm).where("norm > 0").select("artist_num", unit.alias("features"))
+    # an artist is nearest to itself, so one more is looked for
+    found = top_k(units.withColumnRenamed("artist_num", "user_id"), units, k + 1, rounded=lambda s: s.round(decimals) + 0.0)
+    others = found.where("user_id <> artist_num").withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
+    return others.where(F.col("rank") <= k).select(
+        F.col("user_id").cast("int").alias("artist_num"), "rank", F.col("artist_num").alias("similar_num"), F.col("score").alias("similarity")
+    )
+
+
+def prediction_errors(pairs: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
+    """One row (pairs, rmse) of predicted against given ratings; rmse is null without pairs."""
+    u, a = users.select("user_id", F.col("features").alias("_uf")), artists.select("artist_num", F.col("features").alias("_af"))
+    error = dot(F.col("_uf"), F.col("_af")) - F.col("rating")
+    return pairs.join(u, "user_id").join(a, "artist_num").agg(F.count("*").alias("pairs"), F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
 def name_recommendations(top: DataFrame, artists: DataFrame) -> DataFrame:
     """(user_id, artist_num, artist_name, score): the top artist with its dictionary name.
 
@@ -206,6 +268,9 @@ def train_model(
     ids back afterwards. ``blocks`` is how many parts the fit cuts listeners and
     artists into: by default one for each 100,000 listeners, at least ten.
     """
+    checkpoint_root(training.sparkSession)
+    # stored, as the numbering and the fit both read it
+    training = training.select("user_id", "artist_num", "rating").checkpoint()
     listeners = dense_number(training.select("user_id").distinct(), ["user_id"], "_listener").withColumn(
         "_listener", F.col("_listener").cast("int")
     )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import model as M
 from encore.operators.listening import artist_dictionary, play_counts, share_ratings, training_set
+from encore.operators.parsing import arrived, listener_deliveries, listener_plays
 from encore.plans.listening import deliveries, latest_arrival_date, plays
 from encore.plans.serving import latest_model_date, model_tables
 from encore.sources.models import load_model, save_model
+from encore.sources.tables import read_table
 from encore.sources.workspace import checkpoint_root, work_dir
 
 RANK = 10
@@ -51,6 +55,40 @@ def train_and_save_model(
     return M.factor_rows(u, a).select(F.lit(run_date).cast("date").alias("model_date"), "entity", "id", "features")
 
 
+def tune_regularisation(
+    spark: SparkSession, tables_dir: str, last_day: datetime.date = datetime.date(2026, 3, 15), candidates: tuple[float, ...] = (0.001, 0.01, 0.1)
+) -> DataFrame:
+    """(reg, pairs, rmse, chosen): how well a fit on the plays up to ``last_day`` predicts the ratings of later ones.
+
+    Every candidate is measured on the same pairs: later ratings whose listener
+    and artist both occur in the earlier training set. The smallest error is
+    chosen, ties to the smaller candidate; nothing without pairs.
+    """
+    checkpoint_root(spark)
+    lines = read_table(spark, tables_dir, "play_lines")
+    parts = [arrived(lines, None, last_day), arrived(lines, last_day + datetime.timedelta(days=1), None)]
+    # both are read once for each candidate
+    earlier, later = (training_rows(part).checkpoint() for part in parts)
+    artist = ["artist_id", "artist_name"]
+    known = earlier.select("artist_num", *artist).distinct().withColumnsRenamed({"artist_id": "_id", "artist_name": "_name"})
+    same = F.col("artist_id").eqNullSafe(F.col("_id")) & F.col("artist_name").eqNullSafe(F.col("_name"))
+    pairs = later.drop("artist_num").join(known, same).join(earlier.select("user_id").distinct(), "user_id", "left_semi")
+    pairs = pairs.select("user_id", "artist_num", "rating").checkpoint()
+    found = []
+    for reg in sorted(candidates):
+        n, rmse = 0, None
+        if not earlier.isEmpty():
+            n, rmse = M.prediction_errors(pairs, *M.train_model(earlier, RANK, ITERATIONS, reg, SEED)).first()
+        found.append((float(reg), n, rmse))
+    best = min((r for r in found if r[2] is not None), key=lambda r: r[2], default=None)
+    return spark.createDataFrame([(*r, r is best) for r in found], "reg DOUBLE, pairs BIGINT, rmse DOUBLE, chosen BOOLEAN")
+
+
+def training_rows(play_lines: DataFrame) -> DataFrame:
+    p = listener_plays(play_lines)
+    return training_set(share_ratings(play_counts(p)), artist_dictionary(listener_deliveries(play_lines)))
+
+
 def save_and_load_model(spark: SparkSession, tables_dir: str, model_date=None, model_root: str | None = None) -> DataFrame:
     """Save the given model of ``model_date`` (default: latest) and load exactly that date back."""
     model_date = model_date or latest_model_date(spark, tables_dir)

@@ -18,6 +18,7 @@ from encore.operators.parsing import arrived, listener_deliveries
 from encore.operators.targeting import playing_listeners
 from encore.plans.listening import PLAYS_SQL, deliveries, latest_arrival_date, plays
 from encore.sources.tables import read_table
+from encore.sources.workspace import checkpoint_root
 
 TOP_K = 10
 
@@ -85,6 +86,23 @@ GROUP BY d.model_date"""
 )
 
 
+SIMILAR_ARTISTS_SQL = """
+WITH f AS (
+  SELECT artist_num, CAST(features AS DOUBLE[]) AS v FROM artist_factors
+  WHERE model_date = (SELECT max(model_date) FROM artist_factors) AND list_dot_product(features, features) > 0
+),
+names AS (SELECT * FROM model_artists WHERE model_date = (SELECT max(model_date) FROM artist_factors)),
+near AS (
+  SELECT a.artist_num, b.artist_num AS similar_num, round(list_cosine_similarity(a.v, b.v), 6) AS similarity
+  FROM f a JOIN f b ON a.artist_num <> b.artist_num
+)
+SELECT n.artist_num, CAST(row_number() OVER (PARTITION BY n.artist_num ORDER BY similarity DESC, similar_num) AS INTEGER) AS rank,
+       x.artist_name, similar_num, y.artist_name AS similar_name, similarity
+FROM near n LEFT JOIN names x ON x.artist_num = n.artist_num LEFT JOIN names y ON y.artist_num = n.similar_num
+QUALIFY rank <= 10
+"""
+
+
 RECOMMENDATION_HIT_RATE_SQL = (
     PLAYS_SQL
     + """,
@@ -205,3 +223,29 @@ def model_fit_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "artist_factors"),
         read_table(spark, tables_dir, "listener_factors"),
     )
+
+
+def recommend_new_listeners(spark: SparkSession, tables_dir: str, model_date=None, reg: float = 0.001) -> DataFrame:
+    """The best artist for each listener whom the model doesn't know but some of whose artists it does."""
+    _, users, artists, dictionary = model_tables(spark, tables_dir, model_date)
+    ratings = share_ratings(play_counts(plays(spark, tables_dir).join(users, "user_id", "left_anti")))
+    known = distinct_artists(deliveries(spark, tables_dir)).join(dictionary, ["artist_id", "artist_name"]).join(artists, "artist_num")
+    rank = artists.agg(F.max(F.size("features"))).first()[0] or 0
+    checkpoint_root(spark)
+    # stored, as it is counted, scored and joined
+    listeners = M.fold_in(named_ratings(ratings, known), rank, reg).checkpoint()
+    # equal vectors may differ in the last digits of their products
+    top = M.top_k(listeners, artists, 1, rounded=lambda s: s.round(12))
+    named = top.join(listeners.select("user_id", "known_artists"), "user_id").join(dictionary.select("artist_num", "artist_name"), "artist_num", "left")
+    return named.select("user_id", "known_artists", "artist_num", "artist_name", "score")
+
+
+def similar_artists(spark: SparkSession, tables_dir: str, model_date=None, k: int = TOP_K) -> DataFrame:
+    """The ``k`` artists most similar to each artist of a model (default: the latest with factors), with names."""
+    if model_date is None:
+        model_date = read_table(spark, tables_dir, "artist_factors").agg(F.max("model_date")).first()[0]
+    _, _, artists, dictionary = model_tables(spark, tables_dir, model_date)
+    names = dictionary.select("artist_num", "artist_name")
+    similar = names.toDF("similar_num", "similar_name")
+    found = M.similar_artists(artists, k).join(names, "artist_num", "left").join(similar, "similar_num", "left")
+    return found.select("artist_num", "rank", "artist_name", "similar_num", "similar_name", "similarity")
