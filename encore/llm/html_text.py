@@ -1,8 +1,7 @@
 """Main text of web pages by tree scoring.
 
 Elements that never hold an article's text (menus, forms, adverts, comments and
-so on) leave the tree first, unless an element that only its name gives away
-holds most of the page's text. Each paragraph then gives points for its length and
+so on) leave the tree first, by their tag or by their name. Each paragraph then gives points for its length and
 its commas to its ancestors, fewer the further up, discounted by the share of
 its text that is links. The container with most points is kept, with those of
 its siblings that read like text too. Where an article lies in several
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,29 +24,44 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg "
-    "template textarea title".split()
+CONTROLS = frozenset("button datalist input label legend select textarea".split())
+DROPPED = CONTROLS | frozenset(
+    "aside canvas dialog footer head header iframe menu nav noscript object script style svg template title".split()
 )
+HEAD = frozenset("base link meta noscript script style template title".split())
 PARAGRAPHS = frozenset("p pre li td h1 h2 h3 h4 h5 h6 blockquote".split())
 KEPT = frozenset("html body main article".split())
-# Names that tell what an element has, lacks or does, not what it is: with-sidebar, no-sidebar, share-enabled.
-TRAIT = re.compile(
-    r"(?<![^\s_-])(?:with|without|no|not|non|has|have|hide|show)[_-]\S*|(?<!\S)\S*[_-](?:enabled|disabled)(?!\S)",
-    re.I,
-)
-MOST = 0.75
+# A form with any of these wraps a page or a part of it. Other forms do with this much text for each visible control.
+STRUCTURE = frozenset("article aside footer form h1 header main nav section".split())
+CHARS_A_CONTROL = 200
 GOOD_PART = 0.25
+COMMENTS = frozenset("comment comments disqus replies reply".split())
 # Words in class, id or role that mark what isn't the article.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
-    r"related|replies|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+ASIDE = COMMENTS | frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+# Words that leave such a name's meaning alone: main-nav, site-footer, comment-list.
+NEUTRAL = frozenset(
+    "area articles bar block bottom box buttons container global group icons inner item items left link links list main page "
+    "posts primary right secondary section site slot top wrap wrapper".split()
 )
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CLOSED_BY_SELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 
 
+@lru_cache(10_000)
+def marks(names: str) -> frozenset[str]:
+    """The words of ``ASIDE`` in names that say nothing else: those of main-nav, but none of with-sidebar or share-price."""
+    found: set[str] = set()
+    for name in names.split():
+        words = {w.lower() for w in WORD.findall(name)}
+        if words <= ASIDE | NEUTRAL:
+            found |= words & ASIDE
+    return frozenset(found)
+
+
 class Node:
     __slots__ = ("tag", "parent", "items", "dropped", "points", "links", "chars", "plain", "own", "chars_below", "links_below")
 
@@ -64,39 +79,74 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
         self.nodes = [self.root]
-        self.named: list[Node] = []
+        self.named: list[tuple[Node, bool]] = []
+        self.forms: list[Node] = []
+        self.in_head = False
         self.feed(html)
         self.close()
-        if self.named:
-            self.drop_named()
+        if self.named or self.forms:
+            self.drop_marked()
+
+    def drop_marked(self) -> None:
+        """Drop forms that are no wrappers, and whatever its name marks as not the article.
 
-    def drop_named(self) -> None:
-        """Drop what its name marks as not the article, but for elements with most of the page's text outside links."""
+        If no paragraph is left then, the named element with most text comes
+        back, but never reader comments.
+        """
+        controls: dict[int, int] = {}
+        wrappers = set()
         for node in reversed(self.nodes):
-            if node.parent is not None and node.tag != "a":
-                node.parent.plain += node.plain
-        for node in self.named:
-            node.dropped = node.plain <= MOST * self.root.plain
+            above = node.parent
+            if above is None:
+                continue
+            if node.tag != "a":
+                above.plain += node.plain
+            if node.tag in STRUCTURE or id(node) in wrappers:
+                wrappers.add(id(above))
+            if n := controls.get(id(node), 0) + (node.tag in CONTROLS and node.tag != "label"):
+                controls[id(above)] = controls.get(id(above), 0) + n
+        for form in self.forms:
+            form.dropped = id(form) not in wrappers and form.plain < CHARS_A_CONTROL * controls.get(id(form), 0)
+        for node, _ in self.named:
+            node.dropped = True
+        if self.named and not self.readable():
+            others = [node for node, comments in self.named if not comments]
+            if others:
+                max(others, key=lambda node: node.plain).dropped = False
+
+    def readable(self) -> bool:
+        """Whether a paragraph with text is left, or any text on pages without paragraphs."""
+        texts = [node for node in self.nodes if node.plain and node.tag in PARAGRAPHS]
+        left = {id(self.root)}
+        for node in self.nodes:
+            if node.parent is not None and not node.dropped and id(node.parent) in left:
+                left.add(id(node))
+        return any(id(node) in left for node in texts or [n for n in self.nodes if any(isinstance(x, str) and x.strip() for x in n.items)])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.in_head and tag not in HEAD:
+            self.close_up_to("head", ())
+            self.in_head = False
         if tag not in INLINE:
             self.close_up_to("p", ("table", "td", "li", "div", "article", "section", "body"))
         if tag in CLOSED_BY_SELF:
             self.close_up_to(tag, CLOSED_BY_SELF[tag])
         dropped = self.at.dropped or tag in DROPPED
-        aside = False
+        found: frozenset[str] = frozenset()
         if not dropped and attrs and tag not in KEPT:
             named = dict(attrs)
             dropped = "hidden" in named
-            names = [named.get(k) or "" for k in ("class", "id", "role")]
-            aside = not dropped and any(ASIDE.search(name) and ASIDE.search(TRAIT.sub("", name)) for name in names)
-        node = Node(tag, self.at, dropped)
+            found = frozenset() if dropped else marks(" ".join(named.get(k) or "" for k in ("class", "id", "role")))
+        node = Node("hidden" if tag == "input" and ("type", "hidden") in attrs else tag, self.at, dropped)
         self.at.items.append(node)
         self.nodes.append(node)
-        if aside:
-            self.named.append(node)
+        if found:
+            self.named.append((node, not found.isdisjoint(COMMENTS)))
+        if tag == "form" and not dropped:
+            self.forms.append(node)
+        self.in_head = self.in_head or tag == "head"
         if tag not in VOID:
             self.at = node
 
@@ -106,6 +156,7 @@ class Tree(HTMLParser):
             self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
+        self.in_head = self.in_head and tag != "head"
         self.close_up_to(tag, ())
 
     def close_up_to(self, tag: str, scope: tuple[str, ...]) -> None:

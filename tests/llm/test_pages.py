@@ -32,6 +32,29 @@ def test_wrappers_named_after_what_they_hold(name):
     assert main_text(page) == "\n".join(TEXT)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form id=page method=post><input type=hidden name=state value=x>{BODY}</form></body>",
+        f"<body><form><div class=header><input name=q><button>Go</button></div><h1></h1><div>{BODY}</div></form></body>",
+        f"<body><article>{BODY}<form><p>Write to us, please, soon</p><label>Name</label><input><textarea></textarea></form></article></body>",
+        f"<html><head><meta charset=utf-8><title>T</title><body><article>{BODY}</article></body></html>",
+        f"<head><title>T</title><div>{BODY}</div>",
+        f"<body><div>{BODY}</div><div class='comments'>{'<p>A reader, at length, on this, that, and more.</p>' * 40}</div></body>",
+        f"<body><div class=widget>{BODY}</div><div id=comment-list>{'<p>A reader, at length, on this, that, and more.</p>' * 40}</div></body>",
+        f"<body><div class=siteNav><p>Home, news, more, and more</p></div><div>{BODY}</div></body>",
+    ],
+)
+def test_forms_heads_and_comments(page):
+    assert main_text(page) == "\n".join(TEXT)
+
+
+@pytest.mark.parametrize("name", ["share-price", "search-results-text", "notice-period", "headerless"])
+def test_names_that_only_begin_like_an_aside(name):
+    page = f"<article>{BODY}<p class='{name}'>The price rose, again.</p></article>"
+    assert main_text(page) == "\n".join([*TEXT, "The price rose, again."])
+
+
 @pytest.mark.parametrize("sections", [2, 3, 7])
 def test_articles_in_nested_sections(sections):
     parts = "".join(f"<div><div>{BODY}</div><div><a href=/>More, more, more</a></div></div>" for _ in range(sections))
@@ -46,3 +69,4 @@ def test_odd_pages(spark):
     found = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").coalesce(1).select(extract(F.col("html"))).collect()]
     assert found[:3] == ["", "", ""] and found[6] == "plain text" and found[8] == "deep, text"
     assert len(found[9].split()) == 50_000
+    assert spark.createDataFrame([], "html string").select(extract(F.col("html"))).count() == 0
