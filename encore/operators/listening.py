@@ -16,6 +16,8 @@ from encore.operators.numbering import dense_number
 
 # lgConfigK of the distinct-count sketch: about 1.6% relative standard error.
 SKETCH_LG_K = 12
+# lgNomEntries of the daily audience sketches: 0.8% relative standard error.
+AUDIENCE_LG_K = 14
 
 
 def play_counts(plays: DataFrame) -> DataFrame:
@@ -53,6 +55,26 @@ def approx_artists_per_user(plays: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     return plays.groupBy("user_id").agg(F.hll_sketch_estimate(sketch).alias("artists_estimate"))
 
 
+def daily_audiences(plays: DataFrame) -> DataFrame:
+    """(ingest_date, audience): a mergeable sketch of each arrival date's distinct listeners, at most 0.5 MB whatever their number."""
+    return plays.groupBy("ingest_date").agg(F.theta_sketch_agg("user_id", AUDIENCE_LG_K).alias("audience"))
+
+
+def returning_listeners(audiences: DataFrame) -> DataFrame:
+    """(first_date, second_date, either_day, both_days): estimated listeners of each pair of dates, from their sketches alone.
+
+    Both are within 1% of the listeners on either day in two of three cases, and
+    exact below 16,000 of them.
+    """
+    first, second = (audiences.toDF(f"{side}_date", side) for side in ("first", "second"))
+    # one row for each date on either side
+    pairs = first.join(F.broadcast(second), F.col("first_date") < F.col("second_date"))
+    either, both = F.theta_union("first", "second", AUDIENCE_LG_K), F.theta_intersection("first", "second")
+    return pairs.select(
+        "first_date", "second_date", F.theta_sketch_estimate(either).alias("either_day"), F.theta_sketch_estimate(both).alias("both_days")
+    )
+
+
 def distinct_artists(plays: DataFrame) -> DataFrame:
     """Distinct (artist_id, artist_name) pairs, compared exactly."""
     return plays.select("artist_id", "artist_name").distinct()

@@ -91,3 +91,22 @@ def upsert_artists(current: DataFrame, updates: DataFrame) -> DataFrame:
         F.coalesce("_upd_id", "_cur_id").alias("artist_id"),
         F.when(F.col("_in_update"), F.col("_upd_name")).otherwise(F.col("_cur_name")).alias("artist_name"),
     )
+
+
+def changed_profiles(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """(user_id, change, profile fields) for each profile that differs between a stored copy and a newer full export.
+
+    change is 'added', 'gone' or 'changed'; the fields are the export's, null
+    when gone. Nulls are equal to each other and texts are compared exactly.
+    """
+    fields = F.struct(*PROFILE_FIELDS)
+    both = stored.select("user_id", fields.alias("old")).join(export.select("user_id", fields.alias("new")), "user_id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "gone").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    return both.select("user_id", change.alias("change"), "new.*").where(F.col("change").isNotNull())
+
+
+def apply_profile_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored copy after :func:`changed_profiles` rows."""
+    columns = ["user_id", *PROFILE_FIELDS]
+    kept = stored.select(columns).join(changes.select("user_id"), "user_id", "left_anti")
+    return kept.unionByName(changes.where("change <> 'gone'").select(columns))

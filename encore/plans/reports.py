@@ -16,10 +16,12 @@ from encore.operators import quality as Q
 from encore.operators import history as H
 from encore.operators.model import of_date
 from encore.operators.parsing import parse_plays
-from encore.plans.listening import PLAYS_SQL, plays
+from encore.plans.listening import PLAYS_SQL, deliveries, plays
 from encore.plans.serving import latest_model_date
 from encore.plans.targeting import TARGETING_SQL, parsed_profiles
+from encore.sources.catalog import partition_dates
 from encore.sources.tables import read_table
+from encore.sources.workspace import work_dir
 
 DEDUPE_DELIVERIES_SQL = """
 SELECT seq, count(*) AS deliveries FROM play_lines GROUP BY seq HAVING count(*) >= 2
@@ -183,3 +185,17 @@ def listening_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int
 def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each listener's profile with the dates it held."""
     return H.profile_versions(parsed_profiles(spark, tables_dir))
+
+
+def returning_listeners(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Estimated listeners who played on either and on both of any two arrival dates.
+
+    ``store`` keeps one small summary for each date; only plays of dates without
+    one are read.
+    """
+    store = store or f"{work_dir(spark, 'audiences')}/days"
+    done = partition_dates(spark, store, "ingest_date")
+    new = deliveries(spark, tables_dir).where(~F.col("ingest_date").isin(*done))
+    L.daily_audiences(new).write.mode("append").partitionBy("ingest_date").parquet(store)
+    audiences = spark.read.schema("audience BINARY, ingest_date DATE").parquet(store)
+    return L.returning_listeners(audiences.select("ingest_date", "audience"))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.parsing import parse_artists, parse_banners, parse_profiles
-from encore.operators.upserts import PROFILE_FIELDS, upsert_artists
+from encore.operators.upserts import PROFILE_FIELDS, apply_profile_changes, changed_profiles, upsert_artists
 from encore.operators.model import of_date
 from encore.sources import stores as S
 from encore.sources.tables import read_table
 from encore.sources.text_files import export_artists, read_lines, write_banner_catalog
-from encore.sources.workspace import work_dir
+from encore.sources.workspace import checkpoint_root, work_dir
 from encore.plans.targeting import TARGETING_SQL
 
 UPSERT_ARTISTS_SQL = """
@@ -92,6 +92,23 @@ def load_profile_store(spark: SparkSession, tables_dir: str, day=None, store_dir
     return snapshot.select("user_id", *PROFILE_FIELDS)
 
 
+def import_changed_profiles(spark: SparkSession, export: DataFrame, copy_dir: str) -> DataFrame:
+    """Bring the imported copy of the profile table in line with a newer full ``export``; returns the changes made.
+
+    Unlike the import by id this finds edits and deletions. The same export again
+    changes nothing.
+    """
+    checkpoint_root(spark)
+    S.ensure_store(spark, copy_dir)
+    stored = S.read_current(spark, copy_dir)
+    if stored is None:
+        stored = export.select("user_id", *PROFILE_FIELDS).limit(0)
+    changes = changed_profiles(stored, export).checkpoint()
+    if not changes.isEmpty():
+        S.write_next(apply_profile_changes(stored, changes), copy_dir)
+    return changes
+
+
 # Banners ---------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import targeting as G
-from encore.operators.parsing import parse_banners, parse_profiles
+from encore.operators.parsing import listener_plays, parse_banners, parse_profiles
 from encore.operators.upserts import upsert_banners, upsert_profiles
 from encore.plans.listening import PLAYS_SQL, deliveries, latest_arrival_date, plays
 from encore.sources.tables import read_table
@@ -253,6 +253,12 @@ def sticky_banners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sticky(spark, tables_dir, deliveries(spark, tables_dir))
 
 
+def counted_listeners(spark: SparkSession, tables_dir: str, play_lines: DataFrame) -> DataFrame:
+    """(user_id, plays, first_seq, status, banner) after the given play records: where a banner stream can begin."""
+    p = listener_plays(play_lines)
+    return p.groupBy("user_id").agg(F.count("*").alias("plays")).join(_sticky(spark, tables_dir, p), "user_id")
+
+
 def banner_impressions(spark: SparkSession, tables_dir: str, every: int = EVERY) -> DataFrame:
     p = plays(spark, tables_dir)
     return G.banner_impressions(p, _sticky(spark, tables_dir, deliveries(spark, tables_dir)), every)

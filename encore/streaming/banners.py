@@ -70,7 +70,8 @@ def banner_step(every: int):
             plays, _counter, first_seq, status, banner = state.get[:5]
         else:
             first = pdf.iloc[0]
-            plays, first_seq = 0, int(first["seq"])
+            plays = int(first["before"])
+            first_seq = int(first["began"] if plays else first["seq"])
             status, banner = text(first["status"]), text(first["banner"])
         n = len(pdf)
         nth = np.arange(plays + 1, plays + n + 1, dtype=np.int64)
@@ -133,8 +134,35 @@ def store_impressions_stream(records: DataFrame, assigned: DataFrame, every: int
     return impressions(plays.withColumn("status", F.coalesce("status", F.lit(UNKNOWN))), every)
 
 
+def continued_impressions_stream(records: DataFrame, counted: DataFrame, history: DataFrame, catalog: DataFrame, every: int = 4) -> DataFrame:
+    """As :func:`banner_impressions_stream`, for listeners some of whose plays are counted already.
+
+    ``counted`` holds (user_id, plays, first_seq, status, banner) of those
+    listeners; it is where their state begins. It must stay the same at every
+    start from one checkpoint.
+    """
+    old = counted.select("user_id", F.struct("plays", "first_seq", "status", "banner").alias("old"))
+    plays = assign_as_of(typed_records(records), history, catalog).join(old, "user_id", "left")
+    known = F.col("old").isNotNull()
+    return impressions(
+        plays.select(
+            "user_id",
+            "partition",
+            "seq",
+            F.when(known, F.col("old.status")).otherwise(F.col("status")).alias("status"),
+            F.when(known, F.col("old.banner")).otherwise(F.col("banner")).alias("banner"),
+            F.coalesce("old.plays", F.lit(0)).alias("before"),
+            F.coalesce("old.first_seq", "seq").alias("began"),
+        ),
+        every,
+    )
+
+
 def impressions(plays: DataFrame, every: int) -> DataFrame:
-    shown = plays.select("user_id", "partition", "seq", "status", "banner").groupBy("user_id").applyInPandasWithState(
+    """Impressions of plays with a status and banner; ``before`` is how many plays were counted before a listener's state began."""
+    if "before" not in plays.columns:
+        plays = plays.withColumns({"before": F.lit(0).cast("long"), "began": F.col("seq")})
+    shown = plays.select("user_id", "partition", "seq", "status", "banner", "before", "began").groupBy("user_id").applyInPandasWithState(
         banner_step(every), IMPRESSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return shown.withColumn("key", F.col("user_id").cast("string")).withColumn("value", F.col("banner"))

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import catalog, exchange, listening, models, stores, targeting
+from encore.operators.listening import daily_audiences, returning_listeners
+from encore.plans import catalog, exchange, listening, models, reports, stores, targeting
 from encore.operators.model import train_model
 from encore.sources.catalog import ensure_tables
 from encore.operators.parsing import arrived
 from encore.sources.models import load_model
+from encore.sources.stores import read_current
 from encore.sources.tables import read_table
 from encore.sources.workspace import work_dir
 from tests.conftest import duck_frame
@@ -158,3 +160,37 @@ def test_daily_sizes_match_sql(spark, small_dir):
         want = con.execute(catalog.DAILY_LISTENING_UPDATE_SQL).fetchdf()
     assert len(want) > 2
     assert_same(catalog.daily_listening_update(spark, few).toPandas(), want)
+
+
+def test_importing_changes_gives_the_newer_export(spark):
+    kind = "user_id long, gender string, age int, country string, registered string"
+    old = [(1, "m", 20, "A", None), (2, None, None, None, None), (3, "f", 30, None, "x"), (4, "M", 40, "B", None)]
+    new = [(2, None, None, None, None), (3, "f", None, None, "x"), (4, "m", 40, "B", None), (5, None, None, None, None)]
+    copy = work_dir(spark, "profile-copy")
+    first, second, again = (
+        sorted(map(tuple, stores.import_changed_profiles(spark, spark.createDataFrame(rows, kind), copy).collect())) for rows in (old, new, new)
+    )
+    assert first == [(r[0], "added", *r[1:]) for r in old]
+    gone = (1, "gone", None, None, None, None)
+    assert second == [gone, (3, "changed", "f", None, None, "x"), (4, "changed", "m", 40, "B", None), (5, "added", None, None, None, None)]
+    assert not again and sorted(map(tuple, read_current(spark, copy).collect())) == new
+
+
+def test_returning_listeners_from_stored_summaries(spark, sf_dir):
+    store = f"{work_dir(spark, 'audiences')}/days"
+    first = reports.returning_listeners(spark, sf_dir, store).collect()
+    days: dict = {}
+    for r in listening.plays(spark, sf_dir).select("ingest_date", "user_id").distinct().collect():
+        days.setdefault(r["ingest_date"], set()).add(r["user_id"])
+    assert {(r["first_date"], r["second_date"]) for r in first} == {(a, b) for a in days for b in days if a < b}
+    for a, b, either, both in first:
+        exact = len(days[a] | days[b])
+        assert abs(either - exact) <= 0.05 * exact and abs(both - len(days[a] & days[b])) <= 0.05 * exact
+    assert sorted(reports.returning_listeners(spark, sf_dir, store).collect()) == sorted(first)
+
+
+def test_large_audiences_stay_within_their_error(spark):
+    plays = spark.range(300_000).selectExpr("id as user_id", "date'2026-03-02' as ingest_date")
+    later = spark.range(200_000, 500_000).selectExpr("id as user_id", "date'2026-03-03' as ingest_date")
+    _, _, either, both = returning_listeners(daily_audiences(plays.union(later).union(later))).first()
+    assert abs(either - 500_000) < 25_000 and abs(both - 100_000) < 25_000
