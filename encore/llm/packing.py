@@ -21,8 +21,10 @@ from tokenizers import Tokenizer
 
 from encore.sources.workspace import checkpoint_root
 
+# Punctuation that never joins the letters before it, as an apostrophe may.
+CLOSING = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
 END = (1).to_bytes(4, "little")
-MEMO_WORDS = 500_000
+MEMO_WORDS = 400_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long"
@@ -31,33 +33,54 @@ ROWS_PER_TASK = 250_000
 
 
 class Words:
-    """Encodes texts word by word and remembers recent words.
+    """Encodes texts word by word and remembers recent words: those met since the last clearing, and those of the time before it.
 
     New words are encoded together, each followed by a control character that is
-    a token of its own and marks where the next one's ids begin.
+    a token of its own and marks where the next one's ids begin. Where the
+    tokenizer ignores case, words are known in lower case; where it parts letters
+    from punctuation, closing punctuation is encoded on its own.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.memo = tokenizer, {}
+        self.tokenizer, self.memo, self.before = tokenizer, {}, {}
         tokenizer.encode_special_tokens = True
         self.gap = tokenizer.encode("\x00", add_special_tokens=False).ids
-
-    def learn(self, new: list[bytes]) -> None:
-        plain = [w for w in new if b"\x00" not in w] if len(self.gap) == 1 else []
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(letters) == letters.lower()
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        self.closing = bytes(c for c in CLOSING if len(split(f"a{chr(c)}")) == len(split(f"1{chr(c)}")) == 2)
+
+    def words(self, text: str) -> list[bytes]:
+        whole = text.encode()
+        return (whole.lower() if self.lowers else whole).split()
+
+    def learn(self, new: set[bytes]) -> None:
+        memo, parted = self.memo, []
+        for word in new:
+            stem = word.rstrip(self.closing)
+            if len(stem) < len(word) and stem[-1:].isalnum():  # of ASCII letters and digits
+                parted.append((word, stem, word[len(stem) :]))
+        whole = new.difference([word for word, *_ in parted]).union([x for _, *parts in parted for x in parts]).difference(memo)
+        plain = [w for w in whole if b"\x00" not in w] if len(self.gap) == 1 else []
         for first in range(0, len(plain), WORDS_AT_ONCE):
             some = plain[first : first + WORDS_AT_ONCE]
             ids = np.array(self.tokenizer.encode(b" \x00 ".join([*some, b""]).decode(), add_special_tokens=False).ids, "<u4")
             packed, start = ids.tobytes(), 0
             for word, end in zip(some, np.flatnonzero(ids == self.gap[0]).tolist(), strict=True):
-                self.memo[word] = packed[4 * start : 4 * end]
+                memo[word] = packed[4 * start : 4 * end]
                 start = end + 1
-        for word in set(new).difference(plain):
-            self.memo[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        for word in whole.difference(plain):
+            memo[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        for word, stem, end in parted:
+            memo[word] = memo[stem] + memo[end]
 
     def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        self.learn(list(set().union(*texts).difference(self.memo)))
+            self.memo, self.before = {}, self.memo
+        new = set().union(*texts).difference(self.memo)
+        again = new.intersection(self.before)
+        self.memo.update(zip(again, map(self.before.__getitem__, again)))
+        self.learn(new - again)
         for words in texts:
             yield b"".join(map(self.memo.__getitem__, words))
 
@@ -84,7 +107,7 @@ def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
         for texts in batches:
             out = []
             for first in range(0, len(texts), TEXTS_AT_ONCE):
-                for ids in words.encode([(t.as_py() or "").encode().split() for t in texts.slice(first, TEXTS_AT_ONCE)]):
+                for ids in words.encode([words.words(t.as_py() or "") for t in texts.slice(first, TEXTS_AT_ONCE)]):
                     parts = [ids[at : at + step] for at in range(0, len(ids) + 4, step)]
                     parts[-1] += END
                     out.append(
