@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ CLOSING = b"!#$%&()*+,-./:;<=>?@[]^_{|}~"
 END = (1).to_bytes(4, "little")
 MEMO_WORDS = 400_000
 WORDS_AT_ONCE = 5_000
+IDLE_SECONDS = 3
 TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long"
 FAN_IN = 8
@@ -49,6 +51,21 @@ class Words:
         self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(letters) == letters.lower()
         split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
         self.closing = bytes(c for c in CLOSING if len(split(f"a{chr(c)}")) == len(split(f"1{chr(c)}")) == 2)
+        self.timer: Timer | None = None
+
+    def forget_later(self) -> None:
+        """Free the memory of known words unless another task asks for them soon."""
+        self.timer = Timer(IDLE_SECONDS, self.forget)
+        self.timer.daemon = True
+        self.timer.start()
+
+    def keep(self) -> None:
+        if self.timer:
+            self.timer.cancel()
+            self.timer.join()
+
+    def forget(self) -> None:
+        self.memo, self.before = {}, {}
 
     def words(self, text: str) -> list[bytes]:
         whole = text.encode()
@@ -102,6 +119,7 @@ def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         words = words_of(tokenizer_json)
+        words.keep()
         step = 4 * capacity
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for texts in batches:
@@ -117,6 +135,7 @@ def pieces(tokenizer_json: str, text: Column, capacity: int) -> Column:
                         ]
                     )
             yield pa.array(out, pa.list_(kind))
+        words.forget_later()
 
     return F.arrow_udf(run, f"array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>")(text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -94,3 +95,16 @@ def test_chats_read_back_exactly(spark):
 
 def test_no_turns(spark):
     assert chat.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_known_words_are_forgotten_when_idle(monkeypatch):
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.05)
+    words = packing.Words(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
+    texts = [words.words("Known, known words!! don't (stop) 12.5% été... a!b")]
+    first = list(words.encode(texts))
+    assert words.memo
+    words.forget_later()
+    time.sleep(0.5)
+    assert not words.memo
+    words.keep()
+    assert list(words.encode(texts)) == first
