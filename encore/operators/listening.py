@@ -90,6 +90,31 @@ def artist_dictionary(plays: DataFrame) -> DataFrame:
     return numbered.select(F.col("artist_num").cast("int"), "artist_id", "artist_name")
 
 
+def resolve_artists(pairs: DataFrame) -> DataFrame:
+    """(artist_id, artist_name, plays, main_id, main_name) for ``pairs`` of (artist_id, artist_name, plays).
+
+    A pair without an id takes the id most played under its name, compared
+    without case and outer spaces. All pairs of an id, or of a name that no id is
+    known for, share their most-played spelling. Ties go to the smaller text.
+    Different ids are never merged, and a second pass over the results changes
+    nothing. ``pairs`` is read several times, so pass a stored table.
+    """
+    plain = F.lower(F.trim("artist_name"))
+    # a blank name is only like itself and tells nothing about the artist
+    named = pairs.select("*", F.when(plain == "", F.col("artist_name")).otherwise(plain).alias("_like"), (plain != "").alias("_telling"))
+    with_id = F.coalesce(F.col("artist_id") != "", F.lit(False))
+
+    def most_played(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+        totals = rows.groupBy(group, value).agg(F.sum("plays").alias("n"))
+        return totals.groupBy(group).agg(F.min_by(value, F.struct(-F.col("n"), value)).alias(name))
+
+    ids = most_played(named.where(with_id & F.col("_telling")), "_like", "artist_id", "_known_id")
+    owned = named.join(ids, "_like", "left").withColumn("main_id", F.when(with_id, F.col("artist_id")).otherwise(F.col("_known_id")))
+    owned = owned.withColumn("_artist", F.coalesce(F.concat(F.lit("id "), "main_id"), F.concat(F.lit("name "), "_like")))
+    names = most_played(owned.where(F.col("artist_name").isNotNull()), "_artist", "artist_name", "main_name")
+    return owned.join(names, "_artist", "left").select("artist_id", "artist_name", "plays", "main_id", "main_name")
+
+
 def share_ratings(counts: DataFrame) -> DataFrame:
     """(user_id, artist_id, rating): each artist's share of the listener's plays.
 

@@ -67,6 +67,15 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, artist_factors: DataF
     )
 
 
+def cells_of(lists: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the artist numbers listed for each row, where the columns are the sorted ``numbers``."""
+    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    listed = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists])
+    cols = np.minimum(np.searchsorted(numbers, listed), len(numbers) - 1)
+    found = numbers[cols] == listed
+    return rows[found], cols[found]
+
+
 def _top_k_block(k: int, rounded: Callable[[np.ndarray], np.ndarray] | None = None):
     def score_block(users: pd.DataFrame, artists: pd.DataFrame) -> pd.DataFrame:
         if users.empty or artists.empty:
@@ -76,13 +85,16 @@ def _top_k_block(k: int, rounded: Callable[[np.ndarray], np.ndarray] | None = No
         artists = artists.sort_values("artist_num", kind="stable")
         uf = np.vstack(users["features"].to_numpy()).astype(np.float64)
         af = np.vstack(artists["features"].to_numpy()).astype(np.float64)
+        numbers = artists["artist_num"].to_numpy()
         take = min(k, len(af))
         tiles = []
         for start in range(0, len(uf), TILE):
             products = uf[start : start + TILE] @ af.T
             scores = products.astype(np.float32) if rounded is None else rounded(products)
+            if "left_out" in users:
+                scores[cells_of(users["left_out"].to_numpy()[start : start + TILE], numbers)] = -np.inf
             least = np.partition(scores, len(af) - take, axis=1)[:, len(af) - take]
-            rows, cols = np.nonzero(scores >= least[:, None])
+            rows, cols = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
             # Among equal scores the smaller artist number comes first, and stays.
             order = np.lexsort((cols, -scores[rows, cols], rows))
             rows, cols = rows[order], cols[order]
@@ -93,7 +105,7 @@ def _top_k_block(k: int, rounded: Callable[[np.ndarray], np.ndarray] | None = No
         return pd.DataFrame(
             {
                 "user_id": users["user_id"].to_numpy()[rows].astype("int64"),
-                "artist_num": artists["artist_num"].to_numpy()[cols].astype("int32"),
+                "artist_num": numbers[cols].astype("int32"),
                 "score": best,
             }
         )
@@ -108,6 +120,7 @@ def top_k(
     block: int = BLOCK,
     listeners: int | None = None,
     rounded: Callable[[np.ndarray], np.ndarray] | None = None,
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """(user_id, rank, artist_num, score): each listener's k best artists.
 
@@ -120,7 +133,9 @@ def top_k(
     k x (number of artist blocks) rows. ``listeners`` is an upper bound of their
     number, where it is known without computing ``user_factors``. ``rounded``
     turns products in double precision into the scores that are compared and
-    returned: single precision by default, else DOUBLE.
+    returned: single precision by default, else DOUBLE. Pairs of (user_id,
+    artist_num) in ``without`` are left out; they reach the tasks as one list for
+    each listener and artist block, so at most ``block`` numbers long.
     """
     n_users = user_factors.count() if listeners is None else listeners
     n_artists = artist_factors.count()
@@ -142,10 +157,14 @@ def top_k(
         F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int").alias("_ub"),
         F.explode(F.sequence(F.lit(0), F.lit(artist_blocks - 1))).alias("_ab"),
     )
+    artist_block = F.pmod(F.xxhash64(F.col("artist_num").cast("int")), F.lit(artist_blocks)).cast("int").alias("_ab")
+    if without is not None:
+        left_out = without.groupBy("user_id", artist_block).agg(F.collect_set(F.col("artist_num").cast("int")).alias("left_out"))
+        users = users.join(left_out, ["user_id", "_ab"], "left").withColumn("left_out", F.coalesce("left_out", F.array().cast("array<int>")))
     artists = artist_factors.select(
         F.col("artist_num").cast("int").alias("artist_num"),
         "features",
-        F.pmod(F.xxhash64("artist_num"), F.lit(artist_blocks)).cast("int").alias("_ab"),
+        artist_block,
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("_ub"),
     )
     best_per_block = (
@@ -158,6 +177,24 @@ def top_k(
     return ranked.where(F.col("rank") <= k).select("user_id", F.col("rank").cast("int"), "artist_num", "score")
 
 
+def tracks_heard(plays: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(user_id, artist_num, track, plays) of the artists in a dictionary; ``track`` is null where a play names none.
+
+    Plays are counted before the join, so a very popular artist brings few rows.
+    """
+    # five-field lines hold the track's name in the place of its id
+    track = F.coalesce("track_name", "track_id").alias("track")
+    counted = plays.groupBy("user_id", "artist_id", "artist_name", track).agg(F.count("*").alias("plays"))
+    known = counted.join(dictionary.select("artist_num", "artist_id", "artist_name"), ["artist_id", "artist_name"])
+    return known.select("user_id", "artist_num", "track", "plays")
+
+
+def favourite_tracks(heard: DataFrame) -> DataFrame:
+    """(artist_num, track): each artist's most-played track, ties to the smaller text."""
+    counted = heard.where(F.col("track").isNotNull()).groupBy("artist_num", "track").agg(F.sum("plays").alias("plays"))
+    return counted.groupBy("artist_num").agg(F.min_by("track", F.struct(-F.col("plays"), "track")).alias("track"))
+
+
 def fold_in(rated: DataFrame, rank: int, reg: float = 0.001) -> DataFrame:
     """(user_id, known_artists, features): a vector for each listener by regularised least squares.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.operators import listening as L
 from encore.operators.parsing import PLAY_COLUMNS, judged_plays, listener_deliveries, listener_plays, normalize_user_ids, parse_plays
 from encore.sources.tables import read_table
-from encore.sources.workspace import work_dir
+from encore.sources.workspace import checkpoint_root, work_dir
 
 # DuckDB: raw play records split into positional fields (one trailing CR dropped).
 PLAY_RECORDS_SQL = r"""
@@ -90,6 +90,32 @@ ARTIST_DICTIONARY_SQL = PLAYS_SQL + "SELECT * FROM dictionary"
 SHARE_RATINGS_SQL = PLAYS_SQL + "SELECT user_id, artist_id, rating FROM ratings"
 TRAINING_SET_SQL = PLAYS_SQL + "SELECT * FROM training"
 
+RESOLVE_ARTISTS_SQL = (
+    PLAYS_SQL
+    + """,
+pairs AS (
+  SELECT artist_id, artist_name, count(*) AS plays, lower(trim(artist_name)) AS plain,
+         CASE WHEN plain = '' THEN artist_name ELSE plain END AS alike
+  FROM plays GROUP BY artist_id, artist_name
+),
+ids AS (
+  SELECT alike, artist_id AS known_id FROM pairs WHERE artist_id <> '' AND plain <> '' GROUP BY alike, artist_id
+  QUALIFY row_number() OVER (PARTITION BY alike ORDER BY sum(plays) DESC, artist_id) = 1
+),
+owned AS (
+  SELECT p.*, coalesce(nullif(artist_id, ''), known_id) AS main_id, CASE WHEN main_id IS NULL THEN alike END AS unowned
+  FROM pairs p LEFT JOIN ids USING (alike)
+),
+names AS (
+  SELECT main_id, unowned, artist_name AS main_name FROM owned WHERE artist_name IS NOT NULL
+  GROUP BY main_id, unowned, artist_name
+  QUALIFY row_number() OVER (PARTITION BY main_id, unowned ORDER BY sum(plays) DESC, artist_name) = 1
+)
+SELECT o.artist_id, o.artist_name, o.plays, o.main_id, n.main_name
+FROM owned o LEFT JOIN names n
+  ON n.main_id = o.main_id OR n.unowned = o.unowned"""
+)
+
 
 def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listener_plays(read_table(spark, tables_dir, "play_lines"))
@@ -157,6 +183,13 @@ def artist_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.artist_dictionary(deliveries(spark, tables_dir))
 
 
+def resolve_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main id and the main spelling of each played (artist_id, artist_name) pair."""
+    pairs = plays(spark, tables_dir).groupBy("artist_id", "artist_name").agg(F.count("*").alias("plays"))
+    checkpoint_root(spark)
+    return L.resolve_artists(pairs.checkpoint())
+
+
 def share_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.share_ratings(L.play_counts(plays(spark, tables_dir)))
 

@@ -21,6 +21,8 @@ from encore.sources.tables import read_table
 from encore.sources.workspace import checkpoint_root
 
 TOP_K = 10
+# Listeners or artists per block where each listener brings a list of known artists.
+PLAYLIST_BLOCK = 20_000
 
 # DuckDB: scores of every playing listener against every artist of the latest model.
 SERVING_SQL = (
@@ -103,6 +105,32 @@ QUALIFY rank <= 10
 """
 
 
+DISCOVERY_PLAYLISTS_SQL = (
+    PLAYS_SQL
+    + """,
+artists AS (SELECT * FROM model_artists WHERE model_date = (SELECT max(model_date) FROM listener_factors)),
+heard AS (
+  SELECT p.user_id, a.artist_num, coalesce(p.track_name, p.track_id) AS track
+  FROM plays p JOIN artists a ON a.artist_id = p.artist_id AND a.artist_name = p.artist_name
+),
+tracks AS (
+  SELECT artist_num, track FROM heard WHERE track IS NOT NULL GROUP BY artist_num, track
+  QUALIFY row_number() OVER (PARTITION BY artist_num ORDER BY count(*) DESC, track) = 1
+),
+scores AS (
+  SELECT u.user_id, a.artist_num, a.artist_name, t.track,
+         round(list_dot_product(CAST(u.features AS DOUBLE[]), CAST(f.features AS DOUBLE[])), 12) AS score
+  FROM artists a JOIN tracks t USING (artist_num)
+  JOIN artist_factors f ON f.model_date = a.model_date AND f.artist_num = a.artist_num
+  JOIN listener_factors u ON u.model_date = a.model_date
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist_num) AS INTEGER) AS rank,
+       artist_num, artist_name, track, score
+FROM scores s ANTI JOIN heard h ON h.user_id = s.user_id AND h.artist_num = s.artist_num
+QUALIFY rank <= 10"""
+)
+
+
 RECOMMENDATION_HIT_RATE_SQL = (
     PLAYS_SQL
     + """,
@@ -249,3 +277,22 @@ def similar_artists(spark: SparkSession, tables_dir: str, model_date=None, k: in
     similar = names.toDF("similar_num", "similar_name")
     found = M.similar_artists(artists, k).join(names, "artist_num", "left").join(similar, "similar_num", "left")
     return found.select("artist_num", "rank", "artist_name", "similar_num", "similar_name", "similarity")
+
+
+def discovery_playlists(spark: SparkSession, tables_dir: str, model_date=None, k: int = TOP_K) -> DataFrame:
+    """Up to ``k`` tracks for each listener of a model (default: the latest), by the best artists they have never played.
+
+    An artist is represented by its most-played track; artists without one aren't
+    offered. Products are compared and returned to 12 decimals.
+    """
+    if model_date is None:
+        model_date = read_table(spark, tables_dir, "listener_factors").agg(F.max("model_date")).first()[0]
+    _, users, artists, dictionary = model_tables(spark, tables_dir, model_date)
+    checkpoint_root(spark)
+    # stored, as both the tracks and the known artists come from it
+    heard = M.tracks_heard(plays(spark, tables_dir), dictionary).checkpoint()
+    tracks = M.favourite_tracks(heard).checkpoint()
+    offered = artists.join(tracks, "artist_num", "left_semi")
+    top = M.top_k(users, offered, k, block=PLAYLIST_BLOCK, rounded=lambda s: s.round(12), without=heard.select("user_id", "artist_num"))
+    named = top.join(dictionary.select("artist_num", "artist_name"), "artist_num").join(tracks, "artist_num")
+    return named.select("user_id", "rank", "artist_num", "artist_name", "track", "score")

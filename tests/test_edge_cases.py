@@ -172,3 +172,20 @@ def test_artist_lines_round_trip(spark):
     lines = spark.createDataFrame([("5\t\tName, with \"quotes\"\tand tab",)], "line STRING")
     got = parse_artists(lines).first()
     assert (got["artist_num"], got["artist_id"], got["artist_name"]) == (5, "", 'Name, with "quotes"\tand tab')
+
+
+def test_artists_without_an_id_take_the_id_of_their_name(spark):
+    rows = [
+        ("b", "Anna", 3), ("a", "anna ", 3), ("a", "ANNA", 5), ("", " aNNa", 1), (None, "Anna", 1),
+        ("", "Lone", 1), ("", "lone", 1), ("", " ", 4), ("c", " ", 1), ("", None, 2), ("d", None, 2),
+    ]
+    pairs = spark.createDataFrame(rows, "artist_id STRING, artist_name STRING, plays BIGINT")
+    found = {(r[0], r[1]): (r[3], r[4]) for r in L.resolve_artists(pairs).collect()}
+    assert found == {
+        ("b", "Anna"): ("b", "Anna"), ("a", "anna "): ("a", "ANNA"), ("a", "ANNA"): ("a", "ANNA"),
+        ("", " aNNa"): ("a", "ANNA"), (None, "Anna"): ("a", "ANNA"), ("", "Lone"): (None, "Lone"), ("", "lone"): (None, "Lone"),
+        ("", " "): (None, " "), ("c", " "): ("c", " "), ("", None): (None, None), ("d", None): ("d", None),
+    }
+    merged = L.resolve_artists(pairs).groupBy("main_id", "main_name").agg(F.sum("plays").alias("plays"))
+    again = L.resolve_artists(merged.toDF("artist_id", "artist_name", "plays")).collect()
+    assert all((r["artist_id"], r["artist_name"]) == (r["main_id"], r["main_name"]) for r in again)

@@ -37,6 +37,21 @@ def test_new_listeners_get_the_least_squares_recommendation(spark, small_dir):
         assert r["score"] == pytest.approx(score, abs=1e-9)
 
 
+def test_best_artists_leave_out_listed_ones(spark):
+    draw = np.random.default_rng(3)
+    users, artists = (draw.integers(-3, 4, (n, 3)).astype(float) for n in (40, 30))
+    # the first listener knows all artists, the second all but one, the third none; 99 isn't an artist
+    known = {(u, a) for u in range(40) for a in range(30) if u == 0 or (u == 1 and a != 7) or (u > 2 and draw.random() < 0.5)}
+    frame = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"{key}, features array<float>") for x, key in ((users, "user_id long"), (artists, "artist_num int"))]
+    without = spark.createDataFrame([*known, *list(known)[:50], (5, 99)], "user_id long, artist_num int")
+    found = M.top_k(*frame, 4, block=12, rounded=lambda s: s.round(12), without=without).collect()
+    want = []
+    for u, x in enumerate(users):
+        best = sorted((-x @ v, a) for a, v in enumerate(artists) if (u, a) not in known)[:4]
+        want += [(u, rank, a, -s) for rank, (s, a) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_similar_artists_keep_ties_in_order(spark):
     draw = np.random.default_rng(5)
     rows = [(k, (draw.normal(size=4) if k % 3 else np.array([1.0, 2.0, 0.0, 0.0]) * k).tolist()) for k in range(1, 60)]

@@ -18,6 +18,7 @@ CASES = [
     ("distinct_artists", listening.distinct_artists, listening.DISTINCT_ARTISTS_SQL),
     ("artist_dictionary", listening.artist_dictionary, listening.ARTIST_DICTIONARY_SQL),
     ("share_ratings", listening.share_ratings, listening.SHARE_RATINGS_SQL),
+    ("resolve_artists", listening.resolve_artists, listening.RESOLVE_ARTISTS_SQL),
     ("training_set", listening.training_set, listening.TRAINING_SET_SQL),
     ("parse_profiles", targeting.parse_profiles_job, targeting.PARSE_PROFILES_SQL),
     ("upsert_profiles", targeting.upsert_profiles_job, targeting.UPSERT_PROFILES_SQL),
@@ -52,6 +53,7 @@ CASES = [
     ("name_recommendations", serving.name_recommendations, serving.NAME_RECOMMENDATIONS_SQL),
     ("recommendation_messages", serving.recommendation_messages, serving.RECOMMENDATION_MESSAGES_SQL),
     ("recommendation_hit_rate", serving.recommendation_hit_rate, serving.RECOMMENDATION_HIT_RATE_SQL),
+    ("discovery_playlists", serving.discovery_playlists, serving.DISCOVERY_PLAYLISTS_SQL),
     ("model_fit_rmse", serving.model_fit_rmse, serving.MODEL_FIT_RMSE_SQL),
 ]
 
