@@ -98,14 +98,16 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     dealt by hash into blocks of bounded size, and each two blocks meet in a
     group of their own, so no group grows with the number of near copies.
     """
-    # few bytes become many rows here, so they are spread first
+    # few bytes become many rows here, so they are spread first, by another key than they are grouped by, which Spark would skip
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    indexed = variants(prints.repartition(tasks, "print"), distance)
+    indexed = variants(prints.repartition(tasks, F.xxhash64("print")), distance)
     shared = indexed.groupBy("variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     pairs = shared.where("n = 2").where(near).select("a", "b")
 
-    crowd = indexed.join(shared.where("n > 2").select("variant", F.ceil(F.col("n") / BLOCK).alias("blocks")), "variant")
+    # merged, as Spark would take the variants for as few as the prints and send them all to the driver to broadcast
+    crowded = shared.where("n > 2").select("variant", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    crowd = indexed.join(crowded.hint("merge"), "variant")
     own = F.pmod(F.xxhash64("print"), F.col("blocks"))
     met = crowd.select("variant", "print", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     groups = met.groupBy("variant", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
@@ -134,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     rows = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")).checkpoint()
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     roots = components(links(prints.select("print"), distance))
-    member = prints.join(roots, prints["print"] == roots["node"], "left").select("print", "first", "n", F.coalesce("root", "print").alias("root")).checkpoint()
+    member = prints.join(roots.hint("merge"), prints["print"] == roots["node"], "left").select("print", "first", "n", F.coalesce("root", "print").alias("root")).checkpoint()
     named = member.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).checkpoint()
     found = look_up(member.select("print", "n", "root"), named, "root", F.col("print")).select("print", "n", "component_id").checkpoint()
     return look_up(rows, found, "print", F.col("doc_id")).select("doc_id", "print", "component_id")

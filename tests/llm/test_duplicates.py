@@ -52,6 +52,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert Counter(map(tuple, found)) == want
 
 
+def test_fingerprint_variants_are_never_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("print"))
+    plan = links(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_links_connect_every_close_pair_of_a_crowd(spark, distance):
     pick = random.Random(distance)
