@@ -14,8 +14,9 @@ def components(edges: DataFrame) -> DataFrame:
     Alternating stars: every node first ties its larger neighbours, then its
     smaller ones, to the smallest neighbour it knows, until each component is
     one star. Minima are taken per node before any join, so a node with many
-    neighbours costs one row per task. Each round is written to the checkpoint
-    folder, which keeps plans short and survives lost executors.
+    neighbours costs one row per task. Joins are merges: no side is gathered on
+    the driver, however small Spark takes it to be. Each round is written to the
+    checkpoint folder, which keeps plans short and survives lost executors.
     """
     checkpoint_root(edges.sparkSession)
     both = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
@@ -28,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
         before = seen
         ways = now.select(F.col("high").alias("u"), F.col("low").alias("v")).unionByName(now.select(F.col("low").alias("u"), F.col("high").alias("v")))
         least = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = ways.join(least, "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+        large = ways.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
         floor = large.groupBy("high").agg(F.min("low").alias("m"))
-        small = large.join(floor, "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+        small = large.join(floor.hint("merge"), "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
         now = small.unionByName(floor.select("high", F.col("m").alias("low"))).distinct().checkpoint()

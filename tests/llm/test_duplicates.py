@@ -58,6 +58,13 @@ def test_fingerprint_variants_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_facts_of_frequent_keys_are_broadcast(spark):
+    rows = spark.range(50).selectExpr("id", "id % 7 as key")
+    facts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least")).checkpoint()
+    plan = look_up(rows, facts, "key", F.col("id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_links_connect_every_close_pair_of_a_crowd(spark, distance):
     pick = random.Random(distance)
