@@ -197,8 +197,7 @@ def candidate_pairs(spark: SparkSession, tables_dir: str, day=None, model_date=N
 def score_pairs(spark: SparkSession, tables_dir: str, day=None, model_date=None) -> DataFrame:
     """Predicted ratings of the candidate pairs that have both factor rows."""
     _, users, artists, dictionary = model_tables(spark, tables_dir, model_date)
-    pairs = M.candidate_pairs(_listeners_on(spark, tables_dir, day), dictionary)
-    return M.score_pairs(pairs, users, artists)
+    return M.score_pairs(_listeners_on(spark, tables_dir, day), dictionary, users, artists)
 
 
 def _top(spark: SparkSession, tables_dir: str, model_date=None):

@@ -108,3 +108,14 @@ def test_artists_alike_are_fitted_as_one(spark, monkeypatch):
     for number, i, _ in dictionary:
         of_id.setdefault(i, []).append(artists[number])
     assert all(np.dot(users[u], y) == pytest.approx(r, abs=0.02) for u, i, r in ratings for y in of_id[i])
+
+
+def test_pairs_are_scored_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(M, "SCORE_BLOCK", 7)
+    draw = np.random.default_rng(9)
+    users, artists = ({k: draw.normal(size=3).astype(np.float32) for k in range(1, n)} for n in (31, 21))
+    frames = [spark.createDataFrame([(k, v.tolist()) for k, v in x.items()], f"{key}, features array<float>") for x, key in ((users, "user_id long"), (artists, "artist_num int"))]
+    # listener 99 and artist 98 have no factors
+    listeners, known = spark.createDataFrame([(k,) for k in [*range(1, 25), 99]], "user_id long"), spark.createDataFrame([(k,) for k in [*range(5, 21), 98]], "artist_num int")
+    found = {(u, a): s for u, a, s in M.score_pairs(listeners, known, *frames).collect()}
+    assert found == {(u, a): pytest.approx(users[u] @ artists[a], abs=1e-5) for u in range(1, 25) for a in range(5, 21)}
