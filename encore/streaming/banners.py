@@ -33,23 +33,26 @@ COUNT_SCHEMA = "user_id LONG, plays LONG"
 
 
 def _plays_after_state():
-    """A function returning a listener's new plays of a batch in order, and the positions reached.
+    """A function returning a listener's new plays of a batch, in order, and the positions reached.
 
     Built as a closure so that Python workers receive it by value and need
-    no access to this package.
+    no access to this package. It runs once for each listener of a batch, most of
+    whom bring few plays, so it works on plain arrays.
     """
 
-    def new_plays(batches, state):
-        frames = [b for b in batches if len(b)]
-        reached = dict(zip(*state.get[-2:])) if state.exists else {}
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({"seq": [], "partition": []})
-        numbered = pdf["partition"] >= 0
-        last = pdf["partition"].map(reached).fillna(-1)
-        new = ~numbered | (~pdf.duplicated(["partition", "seq"]) & (pdf["seq"] > last))
-        pdf = pdf[new].sort_values(["seq", "partition"], kind="stable")
-        for partition, seq in pdf[pdf["partition"] >= 0].groupby("partition")["seq"].max().items():
-            reached[int(partition)] = int(seq)
-        return pdf, (list(reached), list(reached.values()))
+    def new_plays(partition, seq, state):
+        order = np.lexsort((partition, seq))
+        partition, seq = partition[order], seq[order]
+        repeated = np.zeros(len(seq), bool)
+        repeated[1:] = (seq[1:] == seq[:-1]) & (partition[1:] == partition[:-1])
+        reached = {int(p): int(s) for p, s in zip(*state.get[-2:])} if state.exists else {}
+        new = partition < 0
+        for p in np.unique(partition[~new]).tolist():
+            own = (partition == p) & ~repeated & (seq > reached.get(p, -1))
+            if own.any():
+                reached[p] = int(seq[own][-1])
+                new |= own
+        return seq[new], (list(reached), list(reached.values()))
 
     return new_plays
 
@@ -63,17 +66,29 @@ def banner_step(every: int):
         return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf, reached = new_plays(batches, state)
-        if pdf.empty:
+        partitions, seqs, first = [], [], None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            partition, seq = pdf["partition"].to_numpy(), pdf["seq"].to_numpy()
+            partitions.append(partition)
+            seqs.append(seq)
+            if not state.exists:
+                at = np.lexsort((partition, seq))[0]
+                if first is None or (seq[at], partition[at]) < first[:2]:
+                    first = seq[at], partition[at], *(pdf[c].iat[at] for c in ("before", "began", "status", "banner"))
+        if not seqs:
+            return
+        seq, reached = new_plays(np.concatenate(partitions), np.concatenate(seqs), state)
+        n = len(seq)
+        if not n:
             return
         if state.exists:
             plays, _counter, first_seq, status, banner = state.get[:5]
         else:
-            first = pdf.iloc[0]
-            plays = int(first["before"])
-            first_seq = int(first["began"] if plays else first["seq"])
-            status, banner = text(first["status"]), text(first["banner"])
-        n = len(pdf)
+            plays = int(first[2])
+            first_seq = int(first[3] if plays else first[0])
+            status, banner = text(first[4]), text(first[5])
         nth = np.arange(plays + 1, plays + n + 1, dtype=np.int64)
         hit = nth % every == 0
         plays += n
@@ -83,7 +98,7 @@ def banner_step(every: int):
             yield pd.DataFrame(
                 {
                     "user_id": np.full(hits, int(key[0]), dtype=np.int64),
-                    "seq": pdf["seq"].to_numpy()[hit].astype(np.int64),
+                    "seq": seq[hit].astype(np.int64),
                     "nth": nth[hit],
                     "status": [status] * hits,
                     "banner": [banner] * hits,
@@ -98,10 +113,13 @@ def count_step():
     new_plays = _plays_after_state()
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf, reached = new_plays(batches, state)
-        if pdf.empty:
+        found = [(pdf["partition"].to_numpy(), pdf["seq"].to_numpy()) for pdf in batches if len(pdf)]
+        if not found:
+            return
+        seq, reached = new_plays(*map(np.concatenate, zip(*found)), state)
+        if not len(seq):
             return
-        plays = (state.get[0] if state.exists else 0) + len(pdf)
+        plays = (state.get[0] if state.exists else 0) + len(seq)
         state.update((int(plays), *reached))
         yield pd.DataFrame({"user_id": [int(key[0])], "plays": [int(plays)]})
 
