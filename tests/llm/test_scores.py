@@ -104,6 +104,27 @@ def test_language_model_counts_and_held_out_perplexity(spark):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    pick = random.Random(6)
+    names = [f"n{k}" for k in range(40)]
+    follower = dict(zip(names, pick.sample(names, 40), strict=True))
+
+    def chain(size: int) -> list[str]:
+        words = [pick.choice(names)]
+        while len(words) < size:
+            words.append(follower[words[-1]] if pick.random() < 0.9 else pick.choice(names))
+        return words
+
+    texts = {k: chain(100) for k in range(200)}
+    shuffled = {1000 + k: pick.sample(texts[k], 100) for k in range(0, 200, 10)}
+    rows = [(k, " ".join(words)) for k, words in (texts | shuffled).items()]
+    found = {r["doc_id"]: r for r in language_model.score(documents(spark, rows), "doc_id < 1000 and doc_id % 10 <> 0").collect()}
+    assert len(found) == len(rows)
+    for k in range(0, 200, 10):
+        assert abs(found[k]["base_score"] - found[1000 + k]["base_score"]) < 1e-9
+        assert found[k]["score"] > found[1000 + k]["score"] + 20
+
+
 def test_language_model_without_training_texts(spark):
     found = language_model.score(documents(spark, [(1, "a b"), (2, None)]), "false").collect()
     assert {(r["doc_id"], r["n_tokens"], r["n_known"]) for r in found} == {(1, 3, 0), (2, 1, 0)}
