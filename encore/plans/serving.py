@@ -245,7 +245,8 @@ def model_fit_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each saved model reproduces today's training ratings."""
     ratings = share_ratings(play_counts(plays(spark, tables_dir)))
     return M.fit_errors(
-        named_ratings(ratings, distinct_artists(deliveries(spark, tables_dir))),
+        ratings,
+        distinct_artists(deliveries(spark, tables_dir)),
         read_table(spark, tables_dir, "model_artists"),
         read_table(spark, tables_dir, "artist_factors"),
         read_table(spark, tables_dir, "listener_factors"),

@@ -131,3 +131,16 @@ def test_pairs_are_scored_in_blocks(spark, monkeypatch):
     listeners, known = spark.createDataFrame([(k,) for k in [*range(1, 25), 99]], "user_id long"), spark.createDataFrame([(k,) for k in [*range(5, 21), 98]], "artist_num int")
     found = {(u, a): s for u, a, s in M.score_pairs(listeners, known, *frames).collect()}
     assert found == {(u, a): pytest.approx(users[u] @ artists[a], abs=1e-5) for u in range(1, 25) for a in range(5, 21)}
+
+
+def test_fit_errors_of_many_artists_without_an_id(spark):
+    # 40,000 listeners times 40,000 artists: far too many training rows to write out
+    many = spark.range(40_000)
+    names = many.selectExpr("'' AS artist_id", "concat('artist ', id) AS artist_name")
+    dictionary = many.selectExpr("DATE'2026-03-01' AS model_date", "int(id) AS artist_num", "'' AS artist_id", "concat('artist ', id) AS artist_name")
+    artists = many.selectExpr("DATE'2026-03-01' AS model_date", "int(id) AS artist_num", "array(float(id % 2), float(1)) AS features")
+    listeners = many.selectExpr("DATE'2026-03-01' AS model_date", "id AS user_id", "array(float(2), float(id % 2)) AS features")
+    ratings = many.selectExpr("id AS user_id", "'' AS artist_id", "1D AS rating")
+    (row,) = M.fit_errors(ratings, names, dictionary, artists, listeners).collect()
+    # errors of even listeners are 1 and -1, of odd ones 0 and -2
+    assert row["pairs"] == 40_000**2 and abs(row["rmse"] - 1.5**0.5) < 1e-9
