@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Digits that make a user id: 1 to 18 ASCII digits always fit in BIGINT.
 _USER_TOKEN = r"^(?:user_)?([0-9]{1,18})\z"
+# The same token as a record's first field: up to the first tab, or to the end but for one carriage return.
+_FIRST_USER_TOKEN = r"^(?:user_)?([0-9]{1,18})(?:\t|\r?\z)"
 _AGE = r"^-?[0-9]{1,9}\z"
 
 
@@ -43,6 +45,11 @@ def user_id_from_token(token: Column) -> Column:
     return F.when(digits != "", digits.cast("bigint"))
 
 
+def user_id_from_line(line: Column) -> Column:
+    """:func:`user_id_from_token` of a record's first field, found without splitting the record."""
+    return F.regexp_extract(line, _FIRST_USER_TOKEN, 1).try_cast("bigint")
+
+
 def age_from_text(value: Column) -> Column:
     """An optional minus sign and 1 to 9 ASCII digits as INT, else null."""
     return F.when(value.rlike(_AGE), value.cast("int"))

@@ -20,6 +20,7 @@ from encore.functions.text import (
     field,
     strip_first_field_prefix,
     tab_fields,
+    user_id_from_line,
     user_id_from_token,
 )
 from encore.functions.times import utc_date, utc_timestamp_from_text
@@ -49,7 +50,7 @@ def play_fields(line: Column) -> dict[str, Column]:
     """Typed play columns from one raw play line (positional, tabs kept)."""
     f = tab_fields(line)
     return {
-        "user_id": user_id_from_token(field(f, 1)),
+        "user_id": user_id_from_line(line),
         "played_at": utc_timestamp_from_text(field(f, 2)),
         # The empty artist id is a real, shared id: it stays ''.
         "artist_id": field(f, 3),

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.segments import segment_of
+from encore.functions.text import field, tab_fields, user_id_from_line, user_id_from_token
 from encore.operators import listening as L
 from encore.operators import targeting as G
 from encore.operators.numbering import dense_number, number_within_groups
@@ -189,3 +190,10 @@ def test_artists_without_an_id_take_the_id_of_their_name(spark):
     merged = L.resolve_artists(pairs).groupBy("main_id", "main_name").agg(F.sum("plays").alias("plays"))
     again = L.resolve_artists(merged.toDF("artist_id", "artist_name", "plays")).collect()
     assert all((r["artist_id"], r["artist_name"]) == (r["main_id"], r["main_name"]) for r in again)
+
+
+def test_listener_ids_are_read_from_lines_as_from_their_first_field(spark):
+    tokens = ["user_000042", "42", "user_user_1", "User_1", "", " 7", "7 ", "7\r", "7\r\r", "1" * 18, "1" * 19, "7\n", "-7"]
+    lines = spark.createDataFrame([(x + end,) for x in tokens for end in ("", "\r", "\t", "\tx\ty\r", "\r\tx")] + [(None,)], "line string")
+    token = user_id_from_token(field(tab_fields(F.col("line")), 1))
+    assert lines.where(~token.eqNullSafe(user_id_from_line(F.col("line")))).collect() == []
